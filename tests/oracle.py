@@ -14,7 +14,7 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else float(f"{v:.10g}")
     if hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)
     return v
