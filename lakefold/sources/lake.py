@@ -18,6 +18,10 @@ CORE_TABLES = (
 )
 
 
+# Vocabularies shared by all databases; they carry no database_name.
+SHARED_TABLES = ("external_db", "attrib_type")
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -57,6 +61,15 @@ class Lake:
         """A copy of this lake with some tables replaced."""
         return Lake(self.spark, self.root, {**self.overrides, **tables})
 
+    def restricted(self, databases: list[str]) -> "Lake":
+        """This lake limited to some databases. Shared vocabularies stay whole; on a lake partitioned by
+        database_name the filter prunes whole folders from every scan."""
+        from pyspark.sql import functions as F
+
+        tables = {name: self.table(name).where(F.col("database_name").isin(list(databases)))
+                  for name in CORE_TABLES if name not in SHARED_TABLES}
+        return Lake(self.spark, self.root, {**self.overrides, **tables})
+
     def small(self, df: DataFrame) -> DataFrame:
         """`df` marked for broadcast when a row count proves it small; checked once per plan and lake."""
         return broadcast_if_small(df, memo=self.memo)
