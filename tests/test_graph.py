@@ -65,3 +65,57 @@ def test_families_are_closed_under_their_links(spark):
                                       F.max("size").alias("hi")).collect()
     assert sizes and all(r.n == r.lo == r.hi and r.n >= 2 for r in sizes)
     assert out.count() == out.select("database_name", "gene_id").distinct().count()
+
+
+def test_families_match_union_find(spark):
+    from lakefold.plans.reports_sql import DSCOPE_CTE, SCOPED_CUR_CTE
+    root_dir = data_dir("odd")
+    _, nodes = duckdb_rows(root_dir, f"""
+        WITH {DSCOPE_CTE}
+        SELECT g.database_name, g.gene_id, min(g.stable_id) FROM gene g
+        JOIN dscope d ON d.database_name = g.database_name AND d.seq_region_id = g.seq_region_id
+        WHERE g.stable_id IS NOT NULL GROUP BY ALL""")
+    _, symbols = duckdb_rows(root_dir, f"""
+        WITH {SCOPED_CUR_CTE}
+        SELECT DISTINCT c.database_name, c.gene_id, c.species,
+               regexp_replace(lower(x.display_label), '^\\s+|\\s+$', '', 'g')
+        FROM scur c JOIN xref x ON x.database_name = c.database_name AND x.xref_id = c.display_xref_id""")
+    _, parents = duckdb_rows(root_dir, """
+        WITH c AS (SELECT DISTINCT a.database_name, a.gene_id, a.value FROM gene_attrib a
+                   JOIN attrib_type t USING (attrib_type_id) WHERE t.code = 'proj_parent_g')
+        SELECT DISTINCT c.database_name, c.gene_id, g.database_name, g.gene_id
+        FROM c JOIN gene g ON g.stable_id = c.value""")
+    stable = {(db, gid): sid for db, gid, sid in nodes}
+    root = {n: n for n in stable}
+
+    def find(x):
+        while root[x] != x:
+            root[x] = root[root[x]]
+            x = root[x]
+        return x
+
+    def union(a, b):
+        if a in stable and b in stable:
+            root[find(a)] = find(b)
+    by_key = {}
+    for db, gid, species, key in symbols:
+        by_key.setdefault(key, []).append(((db, gid), species))
+    for members in by_key.values():
+        for na, sa in members:
+            for nb, sb in members:
+                if sa != sb:
+                    union(na, nb)
+    for cdb, cgid, pdb, pgid in parents:
+        union((cdb, cgid), (pdb, pgid))
+    groups = {}
+    for n in stable:
+        groups.setdefault(find(n), []).append(n)
+    want = {}
+    for members in groups.values():
+        if len(members) >= 2:
+            fam = min(stable[m] for m in members)
+            for m in members:
+                want[m] = (fam, len(members))
+    got = {(r.database_name, r.gene_id): (r.family, r.size)
+           for r in families.gene_family_components(spark, root_dir).collect()}
+    assert got == want
