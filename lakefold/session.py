@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,14 +35,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
     Jobs cut long lineages by writing there, so it must be a path every executor can reach. It is read from the
-    session and never invented here.
+    session (`setCheckpointDir` or `spark.checkpoint.dir`). Only a local master, whose executors all share this
+    machine's disk, gets a fresh folder when none is named; on a cluster a missing setting is an error.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir (or call setCheckpointDir) to a folder shared by all executors")
-    return root.rstrip("/")
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+        return sc.getCheckpointDir().rstrip("/")
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="lakefold-checkpoints-"))
+        return sc.getCheckpointDir().rstrip("/")
+    raise RuntimeError("set spark.checkpoint.dir (or call setCheckpointDir) to a folder shared by all executors")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -11,6 +11,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from lakefold.operators.joins import broadcast_if_small
+from lakefold.session import checkpoint_root
 
 CORE_TABLES = (
     "meta", "seq_region", "gene", "transcript", "translation", "xref", "external_db", "external_synonym",
@@ -45,6 +46,10 @@ class Lake:
     _cache: dict = field(default_factory=dict, repr=False)
     memo: dict = field(default_factory=dict, repr=False)
 
+    def __post_init__(self):
+        # Jobs over a lake checkpoint and write intermediate tables; make sure the session names a folder for them.
+        checkpoint_root(self.spark)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in CORE_TABLES:
             raise AttributeError(name)
