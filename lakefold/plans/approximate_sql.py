@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect): exact answers that the estimates in `approximate` are checked against."""
+"""Expected-result SQL (DuckDB dialect): exact answers that the estimates in `approximate` are checked against."""
 
 from lakefold.plans.features_sql import TERM_LINKS_CTE
 from lakefold.plans.reports_sql import DSCOPE_CTE, SCOPED_CUR_CTE

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for genome selection and paging with default parameters."""
+"""Expected-result SQL (DuckDB dialect) for genome selection and paging with default parameters."""
 
 SELECT_GENOMES_SQL = """
 WITH f AS (SELECT database_name, species_id,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect, one view per lake table) for the load-quality checks in `checks`."""
+"""Expected-result SQL (DuckDB dialect, one view per lake table) for the load-quality checks in `checks`."""
 
 from lakefold.plans.features_sql import sql_set
 

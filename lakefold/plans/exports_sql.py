@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect, one view per lake table) stating what the wide exports hold.
+"""Expected-result SQL (DuckDB dialect, one view per lake table) stating what the wide exports hold.
 
 Used by the test suite to check the Spark exports row for row.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect, one view per lake table) stating what the lookup jobs in `features` return.
+"""Expected-result SQL (DuckDB dialect, one view per lake table) stating what the lookup jobs in `features` return.
 
 The test suite runs each statement over the same Parquet tables and compares rows with the Spark job.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect, one view per lake table) for the indexes in `indexes`."""
+"""Expected-result SQL (DuckDB dialect, one view per lake table) for the indexes in `indexes`."""
 
 from lakefold.plans.features_sql import sql_set, sql_versioned
 from lakefold.plans.reports_sql import DSCOPE_CTE, GENE_FACTS_CTE, SCOPED_CUR_CTE

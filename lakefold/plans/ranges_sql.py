@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the genomic-range queries."""
+"""Expected-result SQL (DuckDB dialect) for the genomic-range queries."""
 
 from lakefold.plans.features_sql import sql_set
 from lakefold.plans.reports_sql import CURRENT_CTE

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect, one view per lake table) for the current gene table and the reports."""
+"""Expected-result SQL (DuckDB dialect, one view per lake table) for the current gene table and the reports."""
 
 from lakefold.plans.features_sql import TERM_LINKS_CTE
 

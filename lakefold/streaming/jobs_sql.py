@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final state of the streaming jobs over the whole tables."""
+"""Expected-result SQL (DuckDB dialect) for the final state of the streaming jobs over the whole tables."""
 
 from lakefold.plans.exports_sql import GENOME_EXPORT_SQL
 from lakefold.plans.features_sql import GENE_ATTRIBUTE_SETS_SQL, TRANSCRIPT_GO_TERMS_SQL
