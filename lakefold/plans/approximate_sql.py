@@ -33,3 +33,12 @@ SELECT x.display_label AS label, count(*) AS links
 FROM object_xref o JOIN xref x ON x.database_name = o.database_name AND x.xref_id = o.xref_id
 GROUP BY ALL
 """
+
+HEAVY_HITTER_XREFS_SQL = f"""
+WITH c AS ({EXACT_LINK_COUNTS_BY_LABEL_SQL}),
+t AS (SELECT sum(links) AS n FROM c),
+r AS (SELECT label, links AS est_links,
+             row_number() OVER (ORDER BY links DESC, label ASC)::INTEGER AS rank
+      FROM c, t WHERE links >= 0.01 * n)
+SELECT * FROM r WHERE rank <= 20
+"""
