@@ -109,7 +109,7 @@ def dangling_references(spark: SparkSession, lake_root: str) -> DataFrame:
                   .select("database_name", F.col("display_xref_id").alias("xref_id")),
                   xrefs, ["database_name", "xref_id"], ["xref_id"], "transcript.display_xref_id"),
         _dangling(lake.xref.where(F.col("external_db_id").isNotNull()).select("database_name", "external_db_id"),
-                  lake.small(lake.external_db.select("external_db_id")), ["external_db_id"], ["external_db_id"],
+                  lake.external_db.select("external_db_id"), ["external_db_id"], ["external_db_id"],
                   "xref.external_db_id"),
         _dangling(lake.object_xref.select("database_name", "xref_id"), xrefs, ["database_name", "xref_id"],
                   ["xref_id"], "object_xref.xref_id"),
@@ -206,7 +206,7 @@ def gene_validation_quarantine(spark: SparkSession, lake_root: str, out_root: st
 
 def gc_values(lake: Lake) -> DataFrame:
     """Distinct GeneGC attribute values with their parse: `gc` (double or null) and `status`."""
-    types = lake.small(lake.attrib_type.where(F.col("code") == "GeneGC").select("attrib_type_id"))
+    types = lake.attrib_type.where(F.col("code") == "GeneGC").select("attrib_type_id")
     rows = lake.gene_attrib.join(types, "attrib_type_id").select("database_name", "gene_id", "value").distinct()
     plain = r"^[0-9]+(\.[0-9]+)?$"
     stripped = strip_blanks(F.col("value"))
@@ -234,7 +234,7 @@ def attribute_code_usage(spark: SparkSession, lake_root: str) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("id").alias("features"),
                   F.countDistinct("value").alias("values"),
                   F.count(F.when(F.col("value") == "", 1)).alias("empty_values")))
-    codes = lake.small(lake.attrib_type.select("attrib_type_id", "code"))
+    codes = lake.attrib_type.select("attrib_type_id", "code")
     return (usage.join(codes, "attrib_type_id", "left")
             .select("database_name", "feature_type", "attrib_type_id", "code", "rows", "features", "values",
                     "empty_values"))
@@ -243,7 +243,7 @@ def attribute_code_usage(spark: SparkSession, lake_root: str) -> DataFrame:
 def mirna_coordinate_check(spark: SparkSession, lake_root: str) -> DataFrame:
     """miRNA attribute 'a-b' coordinates parsed and checked against the length of their transcript."""
     lake = Lake(spark, lake_root)
-    types = lake.small(lake.attrib_type.where(F.col("code") == "miRNA").select("attrib_type_id"))
+    types = lake.attrib_type.where(F.col("code") == "miRNA").select("attrib_type_id")
     rows = (lake.transcript_attrib.join(types, "attrib_type_id")
             .select("database_name", "transcript_id", "value").distinct())
     pattern = r"^([0-9]+)-([0-9]+)$"

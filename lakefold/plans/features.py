@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakefold.functions.ids import versioned_id
-from lakefold.operators.joins import broadcast_if_small
 from lakefold.operators.scope import region_scope
 from lakefold.operators.sets import fold_by_kind, fold_sets, attach_sets, sorted_set
 from lakefold.operators.xrefs import TERM_DB, TERM_LOOKALIKE_DBS, term_links
@@ -37,11 +36,12 @@ TRANSCRIPT_KEY = ["database_name", "transcript_id"]
 
 # ---- long-format facts: (database_name, id, kind, value) ----
 
-def attribute_facts(attrib: DataFrame, attrib_type: DataFrame, id_col: str, codes: dict,
-                    memo: dict | None = None) -> DataFrame:
-    """Attribute rows of the given codes as `(database_name, id_col, kind=code, value)`; one pass over the table."""
-    types = broadcast_if_small(attrib_type.where(F.col("code").isin(list(codes)))
-                               .select("attrib_type_id", F.col("code").alias("kind")), memo=memo)
+def attribute_facts(attrib: DataFrame, attrib_type: DataFrame, id_col: str, codes: dict) -> DataFrame:
+    """Attribute rows of the given codes as `(database_name, id_col, kind=code, value)`; one pass over the table.
+
+    The attribute-type side is joined as given (a `Lake` hands it out already proved small and marked for
+    broadcast)."""
+    types = attrib_type.where(F.col("code").isin(list(codes))).select("attrib_type_id", F.col("code").alias("kind"))
     return (attrib.select("database_name", id_col, "attrib_type_id", "value")
             .join(types, "attrib_type_id")
             .select("database_name", id_col, "kind", "value"))
@@ -71,7 +71,7 @@ def synonym_facts(lake: Lake) -> DataFrame:
 
 def transcript_term_links(lake: Lake) -> DataFrame:
     """`(database_name, transcript_id, display_label)` per link row of type 'Transcript' to a GO xref."""
-    return (term_links(lake.object_xref, lake.xref, lake.external_db, "Transcript", (TERM_DB,), lake.memo)
+    return (term_links(lake.object_xref, lake.xref, lake.external_db, "Transcript", (TERM_DB,))
             .select("database_name", F.col("feature_id").alias("transcript_id"), "display_label"))
 
 
@@ -105,13 +105,12 @@ def gene_term_sets(lake: Lake, links: DataFrame | None = None) -> DataFrame:
 
 
 def gene_attribute_set_table(lake: Lake) -> DataFrame:
-    facts = attribute_facts(lake.gene_attrib, lake.attrib_type, "gene_id", GENE_ATTRIBUTE_SETS, lake.memo)
+    facts = attribute_facts(lake.gene_attrib, lake.attrib_type, "gene_id", GENE_ATTRIBUTE_SETS)
     return fold_by_kind(facts, GENE_KEY, GENE_ATTRIBUTE_SETS)
 
 
 def transcript_attribute_set_table(lake: Lake) -> DataFrame:
-    facts = attribute_facts(lake.transcript_attrib, lake.attrib_type, "transcript_id", TRANSCRIPT_ATTRIBUTE_SETS,
-                            lake.memo)
+    facts = attribute_facts(lake.transcript_attrib, lake.attrib_type, "transcript_id", TRANSCRIPT_ATTRIBUTE_SETS)
     return fold_by_kind(facts, TRANSCRIPT_KEY, TRANSCRIPT_ATTRIBUTE_SETS)
 
 
@@ -145,8 +144,7 @@ def transcript_go_terms(spark: SparkSession, lake_root: str) -> DataFrame:
 def feature_term_sets(spark: SparkSession, lake_root: str) -> DataFrame:
     """GO and look-alike term labels per feature of every type, for features with at least one GO term."""
     lake = Lake(spark, lake_root)
-    links = term_links(lake.object_xref, lake.xref, lake.external_db, None, (TERM_DB, *TERM_LOOKALIKE_DBS),
-                       lake.memo)
+    links = term_links(lake.object_xref, lake.xref, lake.external_db, None, (TERM_DB, *TERM_LOOKALIKE_DBS))
     keys = ["database_name", "feature_type", "feature_id"]
     sets = (links.groupBy(*keys)
             .agg(sorted_set(F.when(F.col("db_name") == TERM_DB, F.col("display_label"))).alias("go_terms"),

@@ -134,7 +134,7 @@ def mane_coverage(spark: SparkSession, lake_root: str) -> DataFrame:
     lake = Lake(spark, lake_root)
     coding = (scoped_current_genes(lake).where(F.col("biotype") == PROTEIN_CODING)
               .select("species", "database_name", "gene_id", "canonical_transcript_id"))
-    code = lake.small(lake.attrib_type.where(F.col("code") == MANE_SELECT_CODE).select("attrib_type_id"))
+    code = lake.attrib_type.where(F.col("code") == MANE_SELECT_CODE).select("attrib_type_id")
     mane_tx = (lake.transcript_attrib.join(code, "attrib_type_id").select("database_name", "transcript_id")
                .distinct())
     mane_genes = (lake.transcript.select("database_name", "transcript_id", "gene_id")
@@ -208,7 +208,7 @@ def xref_db_coverage(spark: SparkSession, lake_root: str) -> DataFrame:
     links = (lake.object_xref.select("database_name", "feature_type", "feature_id", "xref_id")
              .join(gene_feature_map(lake), ["database_name", "feature_type", "feature_id"])
              .join(lake.xref.select("database_name", "xref_id", "external_db_id"), ["database_name", "xref_id"])
-             .join(lake.small(lake.external_db.select("external_db_id", "db_name")), "external_db_id", "left")
+             .join(lake.external_db.select("external_db_id", "db_name"), "external_db_id", "left")
              .select("database_name", "gene_id", "db_name").distinct())
     covered = (links.join(genes, ["database_name", "gene_id"])
                .groupBy("species", "db_name").agg(F.count(F.lit(1)).alias("genes")))

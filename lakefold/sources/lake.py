@@ -56,10 +56,13 @@ class Lake:
         return self.table(name)
 
     def table(self, name: str) -> DataFrame:
+        """A table by name. A shared vocabulary comes marked for broadcast once a row count has proved it small,
+        and the mark carries over to any filter or projection of it."""
         if name in self.overrides:
             return self.overrides[name]
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name)
+            df = read_table(self.spark, self.root, name)
+            self._cache[name] = self.small(df) if name in SHARED_TABLES else df
         return self._cache[name]
 
     def with_tables(self, **tables: DataFrame) -> "Lake":

@@ -43,7 +43,7 @@ def transcript_go_sets_stream(spark: SparkSession, lake_root: str, out_root: str
     links = (stream_table(spark, lake_root, "object_xref", source, max_files_per_trigger)
              .where(F.col("feature_type") == "Transcript")
              .select("database_name", F.col("feature_id").alias("transcript_id"), "xref_id"))
-    terms = xrefs_in_dbs(lake.xref, lake.external_db, (TERM_DB,), lake.memo).select(
+    terms = xrefs_in_dbs(lake.xref, lake.external_db, (TERM_DB,)).select(
         "database_name", "xref_id", "display_label")
     sets = (links.join(terms, ["database_name", "xref_id"])
             .groupBy("database_name", "transcript_id")
@@ -58,8 +58,7 @@ def gene_attribute_sets_stream(spark: SparkSession, lake_root: str, out_root: st
     """The four exported gene attribute sets, maintained while `gene_attrib` arrives as a stream."""
     lake = Lake(spark, lake_root)
     _, log, checkpoint = _paths(spark, out_root, "stream-attrib")
-    types = lake.small(lake.attrib_type.where(F.col("code").isin(list(GENE_ATTRIBUTE_SETS)))
-                       .select("attrib_type_id", "code"))
+    types = lake.attrib_type.where(F.col("code").isin(list(GENE_ATTRIBUTE_SETS))).select("attrib_type_id", "code")
     rows = (stream_table(spark, lake_root, "gene_attrib", source, max_files_per_trigger)
             .join(types, "attrib_type_id"))
     outs = list(GENE_ATTRIBUTE_SETS.values())
@@ -102,7 +101,7 @@ def link_counts_stream(spark: SparkSession, lake_root: str, out_root: str | None
     """Running link counts per database, feature type and external database of the linked xref."""
     lake = Lake(spark, lake_root)
     _, log, checkpoint = _paths(spark, out_root, "stream-links")
-    dbs = lake.small(lake.external_db.select("external_db_id", "db_name"))
+    dbs = lake.external_db.select("external_db_id", "db_name")
     xrefs = (lake.xref.select("database_name", "xref_id", "external_db_id")
              .join(dbs, "external_db_id", "left").drop("external_db_id"))
     keys = ["database_name", "feature_type", "db_name", "xref_id"]
