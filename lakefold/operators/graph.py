@@ -1,8 +1,8 @@
 """Graph operators on DataFrames of edges, iterated as Spark jobs.
 
 Both operators finish in a number of rounds that grows with the logarithm (root chasing) or the diameter
-(components) of the graph, never with its size, and each round is a join and an aggregation. State is
-checkpointed (edges once, state every few rounds) so the plan does not grow with the number of rounds.
+(components) of the graph, never with its size, and each round is a join and an aggregation. Edges and
+state are staged as Parquet tables in the shared checkpoint folder, so the plan does not grow with the rounds.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakefold.sinks.staging import stage
+
 CHECKPOINT_EVERY = 3
 
 
@@ -23,7 +25,7 @@ def chase_roots(parents: DataFrame, node: str = "node", parent: str = "parent")
     parent and depth the number of edges to it; a chain that revisits a node never ends, so its root and depth
     are null and cycle is true.
     """
-    edges = parents.select(F.col(node).alias("node"), F.col(parent).alias("ptr")).checkpoint()
+    edges = stage(parents.select(F.col(node).alias("node"), F.col(parent).alias("ptr")), "graph-edges")
     has_parent = edges.select(F.col("node").alias("ptr"), F.lit(False).alias("done"))
     state = (edges.join(has_parent, "ptr", "left")
              .select("node", "ptr", F.lit(1).alias("depth"), F.coalesce("done", F.lit(True)).alias("done")))
@@ -41,7 +43,7 @@ def chase_roots(parents: DataFrame, node: str = "node", parent: str = "parent")
                          .alias("depth"),
                          F.when(F.col("done"), F.lit(True)).otherwise(F.col("_done")).alias("done")))
         if (i + 1) % CHECKPOINT_EVERY == 0:
-            state = state.checkpoint()
+            state = stage(state, "graph-roots")
     return state.select(F.col("node").alias(node),
                         F.when(F.col("done"), F.col("ptr")).alias("root"),
                         F.when(F.col("done"), F.col("depth")).alias("depth"),
@@ -55,10 +57,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     label by the label of that label, until no label changes.
     """
     both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-            .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))).distinct()
-            .checkpoint())
+            .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))).distinct())
+    both = stage(both, "graph-edges")
     labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).withColumnRenamed("a", "node")
-    labels = labels.checkpoint()
+    labels = stage(labels, "graph-labels")
     while True:
         spread = (both.join(labels.withColumnRenamed("node", "a"), "a")
                   .groupBy(F.col("b").alias("node")).agg(F.min("label").alias("_in")))
@@ -67,7 +69,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         shortcut = (updated.join(updated.select(F.col("node").alias("label"), F.col("label").alias("_ll")),
                                  "label", "left")
                     .select("node", F.least("label", F.coalesce("_ll", "label")).alias("label")))
-        shortcut = shortcut.checkpoint()
+        shortcut = stage(shortcut, "graph-labels")
         changed = shortcut.join(labels.withColumnRenamed("label", "_old"), "node").where(
             F.col("label") != F.col("_old")).limit(1).count()
         labels = shortcut

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lakefold.operators.scope import distinct_region_scope, production_names
 from lakefold.operators.sets import sorted_set
 from lakefold.session import scratch_path
+from lakefold.sinks.staging import stage
 from lakefold.sources.lake import Lake
 
 # Tables that grow with the number of databases and genes, checked for exact repeated rows.
@@ -190,7 +191,7 @@ def split_valid_genes(spark: SparkSession, lake_root: str, out_root: str) -> tup
     """Write valid gene rows unchanged to `<out_root>/gene_valid` and the others with reasons to
     `<out_root>/gene_quarantine`, from one checkpointed pass so no row lands in both or neither."""
     lake = Lake(spark, lake_root)
-    judged = gene_rule_breaks(lake).checkpoint(eager=True)
+    judged = stage(gene_rule_breaks(lake), "gene-rules")
     valid, quarantine = f"{out_root}/gene_valid", f"{out_root}/gene_quarantine"
     judged.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(valid)
     judged.where(F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine)
