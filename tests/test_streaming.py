@@ -38,3 +38,14 @@ def test_species_export_stream_equals_batch_export(spark, scratch):
     source = split_table(spark, root, "meta", f"{scratch}/source", parts=3)
     counts = jobs.species_export_stream(spark, root, f"{scratch}/out", source, 1)
     assert_same_rows(counts, root, jobs_sql.STREAMING_SPECIES_EXPORT_SQL)
+
+
+@pytest.mark.parametrize("name,job,sql", [CASES[0], CASES[2], CASES[4]], ids=["go_sets", "upsert", "link_counts"])
+def test_restart_with_more_files_counts_each_row_once(spark, scratch, name, job, sql):
+    root = data_dir("odd")
+    table = spark.read.parquet(f"{root}/{name}.parquet").withColumn("_half", (F.rand(17) < 0.5).cast("int"))
+    source, out = f"{scratch}/source", f"{scratch}/out"
+    table.where("_half = 0").drop("_half").repartition(2).write.mode("append").parquet(source)
+    job(spark, root, out, source, 1)
+    table.where("_half = 1").drop("_half").repartition(3).write.mode("append").parquet(source)
+    assert_same_rows(job(spark, root, out, source, 1), root, sql)
