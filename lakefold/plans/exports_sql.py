@@ -125,3 +125,15 @@ SELECT types.data_type, species.species, coalesce(counts.n, 0)::BIGINT AS rows
 FROM types CROSS JOIN species
 LEFT JOIN counts ON counts.data_type = types.data_type AND counts.species = species.species
 """
+
+
+def _page_export_sql() -> str:
+    from lakefold.plans.catalogue_sql import PAGE_GENOMES_SQL
+    return f"""
+WITH counts AS ({GENOME_EXPORT_SQL}),
+page AS (SELECT species FROM ({PAGE_GENOMES_SQL}))
+SELECT counts.* FROM counts WHERE species IN (SELECT species FROM page)
+"""
+
+
+GENOME_PAGE_EXPORT_SQL = _page_export_sql()

@@ -48,3 +48,11 @@ def test_manifest_rejects_lines_that_are_not_objects(spark, scratch):
     assert sorted(rows, key=str) == sorted([("u1", "a", "d1"), ("u4", "c", "d3"), (None, "b", "d2")], key=str)
     rejected = sorted(r.value for r in spark.read.text(f"{scratch}/rejected").collect())
     assert rejected == sorted(['{"genome_uuid": "u3", "species": ', '[1, 2]'])
+
+
+def test_page_export_counts_match_sql(spark, scratch):
+    from lakefold.plans import exports_sql, workflow
+    for lake in ("sf0.01", "odd"):
+        root = data_dir(lake)
+        assert_same_rows(workflow.genome_page_export(spark, root, out_root=f"{scratch}/{lake}"), root,
+                         exports_sql.GENOME_PAGE_EXPORT_SQL)

@@ -47,3 +47,27 @@ def test_genome_export_datasets_equal_tables(spark, scratch):
                            ("translation", exports_sql.TRANSLATION_TABLE_SQL)]:
         back = spark.read.schema(exports.SCHEMAS[data_type]).parquet(f"{scratch}/{data_type}")
         assert_same_rows(back, root, sql)
+
+
+def test_export_of_a_manifest_page_replaces_only_its_species(spark, scratch):
+    from lakefold.plans import catalogue
+    root = data_dir("sf0.01")
+    exports.genome_export(spark, root, scratch)
+    def rows():
+        df = spark.read.schema(exports.GENE_SCHEMA).parquet(f"{scratch}/gene")
+        return sorted((tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in df.collect()), key=repr)
+    before = rows()
+    page = catalogue.page_genomes(spark, root, 2, 1)
+    chosen = {r.species for r in page.collect()}
+    counts = exports.export_genomes(spark, root, page, scratch)
+    assert {r.species for r in counts.collect()} == chosen
+    assert rows() == before
+
+
+def test_export_refuses_two_genomes_with_one_species_name(spark, scratch):
+    import pytest as _pytest
+    # made-up manifest rows for the test: one species name claimed by two databases
+    manifest = spark.createDataFrame([("u1", "alpha", "db1"), ("u2", "alpha", "db2")],
+                                     "genome_uuid string, species string, database_name string")
+    with _pytest.raises(exports.ProductionNameClash):
+        exports.export_genomes(spark, data_dir("sf0.001"), manifest, scratch)
