@@ -122,7 +122,10 @@ def go_term_gene_counts(spark: SparkSession, lake_root: str) -> DataFrame:
 
 
 def top_go_terms_per_species(spark: SparkSession, lake_root: str, top: int = 10) -> DataFrame:
-    """The `top` GO terms covering the most genes in each species, ties broken by term."""
+    """The `top` GO terms covering the most genes in each species, ties broken by term.
+
+    A rank filter over a window lets Spark keep only the first `top` rows per species in each task before the
+    shuffle, so no task receives every term of a species."""
     counts = go_term_gene_counts(spark, lake_root)
     rank = F.row_number().over(Window.partitionBy("species").orderBy(F.desc("genes"), F.asc("term")))
     return (counts.withColumn("rank", rank).where(F.col("rank") <= top)

@@ -21,7 +21,8 @@ from lakefold.operators.scope import production_names
 from lakefold.operators.sets import attach_sets, fold_sets
 from lakefold.session import scratch_path
 from lakefold.sinks.datasets import PARTITION_COLUMN, replace_partitions
-from lakefold.sources.lake import CORE_TABLES, Lake
+from lakefold.sources.lake import Lake
+from lakefold.sources.sql import register_lake_views, sql_query
 
 
 def load_spec(source: str | Mapping) -> dict:
@@ -34,35 +35,21 @@ def load_spec(source: str | Mapping) -> dict:
     return spec
 
 
-def resolve_sql(text: str) -> str:
-    """SQL text, read from the file when `text` is a path ending in `.sql`."""
-    if text.strip().endswith(".sql") and "\n" not in text.strip():
-        with open(text.strip()) as f:
-            return f.read()
-    return text
-
-
-def register_lake_views(lake: Lake) -> None:
-    """Expose the lake tables to SQL under their own names."""
-    for name in CORE_TABLES:
-        lake.table(name).createOrReplaceTempView(name)
-
-
 def _lookup(spark: SparkSession, entry, species: str) -> DataFrame:
     if isinstance(entry, (list, tuple)):
         sql, params = entry[0], entry[1] if len(entry) > 1 else None
     else:
         sql, params = entry, None
     if params is None or isinstance(params, Mapping):
-        return spark.sql(resolve_sql(sql), args={"production_name": species, **(params or {})})
-    return spark.sql(resolve_sql(sql), args=list(params))
+        return sql_query(spark, sql, {"production_name": species, **(params or {})})
+    return sql_query(spark, sql, params)
 
 
 def run_spec(spark: SparkSession, spec: Mapping, species: str) -> DataFrame:
     """The wide table of one spec for one species, from SQL over the registered views."""
     if species is None:
         raise ValueError("a production name is required")
-    main = spark.sql(resolve_sql(spec["main_sql"]), args={"production_name": species})
+    main = sql_query(spark, spec["main_sql"], {"production_name": species})
     key = main.columns[0]
     folded = []
     for entry in (spec.get("supplementary_data") or {}).values():

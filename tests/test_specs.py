@@ -45,3 +45,12 @@ def test_spec_export_writes_one_partition_per_species(spark, scratch):
     names = {r.meta_value for r in lake.meta.where("meta_key = 'species.production_name'").collect()}
     assert species <= names and species
     assert out.where("alternative_name IS NULL OR synonym IS NULL").count() == 0
+
+
+def test_sql_from_a_file_with_positional_values(spark, scratch):
+    from lakefold.sources.sql import sql_query
+    path = f"{scratch}/q.sql"
+    with open(path, "w") as f:
+        f.write("SELECT id FROM range(10) WHERE id >= ? AND id < ?")
+    assert [r.id for r in sql_query(spark, path, [3, 5]).collect()] == [3, 4]
+    assert sql_query(spark, "SELECT id FROM range(3) WHERE id > :n", {"n": 5}).count() == 0
