@@ -56,3 +56,14 @@ def test_page_export_counts_match_sql(spark, scratch):
         root = data_dir(lake)
         assert_same_rows(workflow.genome_page_export(spark, root, out_root=f"{scratch}/{lake}"), root,
                          exports_sql.GENOME_PAGE_EXPORT_SQL)
+
+
+def test_case_insensitive_selection_is_opt_in(spark):
+    root = data_dir("sf0.01")
+    some = catalogue.select_genomes(spark, root).collect()[0]
+    shouted = some.species.upper()
+    assert catalogue.select_genomes(spark, root, species=[shouted]).count() == 0
+    found = catalogue.select_genomes(spark, root, species=[shouted], ignore_case=True).collect()
+    assert [r.species for r in found] == [some.species]
+    assert catalogue.select_genomes(spark, root, antispecies=[shouted], ignore_case=True).where(
+        f"species = '{some.species}'").count() == 0
