@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakefold.sinks.staging import stage
+
 # Width of the bins that turn a range-overlap join into an equi-join; ranges longer than a bin span several.
 OVERLAP_BIN = 100_000
 
@@ -36,18 +38,39 @@ def overlap_pairs(ranges: DataFrame, group: Sequence[str], id_col: str, start: s
 
 
 def sweep_groups(ranges: DataFrame, group: Sequence[str], start: str, end: str, max_gap: int,
-                 tie_break: Sequence[str] = ()) -> DataFrame:
+                 tie_break: Sequence[str] = (), slices: int | None = None) -> DataFrame:
     """Number runs of ranges along each group: sorted by start, a range opens a new run when its start lies
     more than `max_gap` positions after the greatest end seen before it in the group.
 
     `max_gap` 0 merges overlapping ranges only (touching ranges stay apart). Adds `_run`, numbered from 1 per
-    group. Each group is sorted within one task, so a group must fit a task's sort (which spills to disk).
+    group. The ranges are range-partitioned by (group, start, tie_break) into `slices` ordered slices, so one
+    very large group spreads over several tasks. Each slice computes its prefix maxima and run counts locally;
+    what earlier slices of the same group contribute is carried in from a small table of per-slice summaries.
     """
-    order = [F.col(start), *[F.col(c) for c in tie_break]]
-    w = Window.partitionBy(*group).orderBy(*order)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    prev_end = F.max(end).over(before)
-    opens = F.when(prev_end.isNull() | (F.col(start) - prev_end > max_gap), 1).otherwise(0)
-    return (ranges.withColumn("_opens", opens)
-            .withColumn("_run", F.sum("_opens").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-            .drop("_opens"))
+    group = list(group)
+    order = [start, *tie_break]
+    spark = ranges.sparkSession
+    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Slice bounds come from a sample, so the slice of a row is fixed once by staging the sliced table; every
+    # later use, and any recomputation after a lost executor, then sees the same slices.
+    sliced = stage(ranges.repartitionByRange(n, *group, *order).withColumn("_slice", F.spark_partition_id()),
+                   "sweep-slices")
+    inside = Window.partitionBy("_slice", *group).orderBy(*order)
+    earlier_rows = inside.rowsBetween(Window.unboundedPreceding, -1)
+    local = sliced.withColumn("_local_prev", F.max(end).over(earlier_rows))
+
+    across = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    ends_in = (sliced.groupBy("_slice", *group).agg(F.max(end).alias("_top"))
+               .withColumn("_carry_end", F.max("_top").over(across)).drop("_top"))
+    with_prev = local.join(ends_in, ["_slice", *group]).withColumn(
+        "_prev", F.greatest("_local_prev", "_carry_end"))
+    opens = F.when(F.col("_prev").isNull() | (F.col(start) - F.col("_prev") > max_gap), 1).otherwise(0)
+    flagged = with_prev.withColumn("_opens", opens)
+
+    runs_in = (flagged.groupBy("_slice", *group).agg(F.sum("_opens").alias("_n"))
+               .withColumn("_carry_runs", F.sum("_n").over(across)).drop("_n"))
+    local_runs = F.sum("_opens").over(inside.rowsBetween(Window.unboundedPreceding, 0))
+    return (flagged.withColumn("_local_runs", local_runs)
+            .join(runs_in, ["_slice", *group])
+            .withColumn("_run", F.col("_local_runs") + F.coalesce("_carry_runs", F.lit(0)))
+            .drop("_slice", "_local_prev", "_carry_end", "_prev", "_opens", "_local_runs", "_carry_runs"))

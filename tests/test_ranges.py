@@ -29,3 +29,26 @@ def test_overlap_pairs_match_brute_force_across_bins(spark):
             if i < j and sa <= ea and sb <= eb and max(sa, sb) <= min(ea, eb):
                 want.add((i, j, min(ea, eb) - max(sa, sb) + 1))
     assert got == want
+
+
+def test_sweep_spread_over_many_slices_matches_a_sequential_scan(spark):
+    import random
+    from lakefold.operators.intervals import sweep_groups
+    rnd = random.Random(5)
+    rows = []
+    for g in ("a", "b"):
+        for i in range(400):
+            s = rnd.randint(1, 20000)
+            rows.append((g, i, s, s + rnd.randint(-5, 300)))
+    df = spark.createDataFrame(rows, "g string, id long, s long, e long")
+    for gap in (0, 50):
+        got = {(r.g, r.id): r._run for r in sweep_groups(df, ["g"], "s", "e", gap, ["e", "id"], slices=7).collect()}
+        want = {}
+        for g in ("a", "b"):
+            run, top = 0, None
+            for _, i, s, e in sorted((x for x in rows if x[0] == g), key=lambda x: (x[2], x[3], x[1])):
+                if top is None or s - top > gap:
+                    run += 1
+                top = e if top is None else max(top, e)
+                want[(g, i)] = run
+        assert got == want
