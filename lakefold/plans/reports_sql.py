@@ -150,3 +150,18 @@ SELECT s.species, l.db_name, count(*) AS genes, count(*) / any_value(tot.n) AS s
 FROM l JOIN sgenes s USING (database_name, gene_id) JOIN tot ON tot.species = s.species
 GROUP BY ALL
 """
+
+_GENE_COLUMNS = ["stable_id", "version", "biotype", "seq_region_id", "seq_region_start", "seq_region_end",
+                 "seq_region_strand", "source", "description", "display_xref_id", "canonical_transcript_id",
+                 "created_date", "modified_date"]
+
+_CHANGED = ",\n                 ".join(f"CASE WHEN d.{c} IS DISTINCT FROM c.{c} THEN '{c}' END" for c in _GENE_COLUMNS)
+
+SUPERSEDED_GENE_ROWS_SQL = f"""
+WITH {CURRENT_CTE},
+d AS (SELECT DISTINCT * FROM gene),
+p AS (SELECT d.database_name, d.gene_id, d.modified_date, c.modified_date AS current_modified_date,
+             list_sort(list_filter([{_CHANGED}], lambda x: x IS NOT NULL)) AS changed
+      FROM d JOIN cur c USING (database_name, gene_id))
+SELECT * FROM p WHERE len(changed) > 0
+"""

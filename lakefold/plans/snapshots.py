@@ -46,3 +46,22 @@ def gene_current_snapshot(spark: SparkSession, lake_root: str, out_root: str | N
     path = f"{out_root}/gene_current"
     current_genes(lake.gene).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def superseded_gene_rows(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Gene rows replaced by a later correction, with the fields the correction changed.
+
+    Exports carry every stored gene row, so a gene corrected after loading appears with its old values too. One
+    row per distinct stored row that differs from its gene's current row: its modified_date, the current row's,
+    and `changed`, the sorted names of the columns whose values differ (nulls compare equal to nulls).
+    """
+    genes = Lake(spark, lake_root).gene
+    current = current_genes(genes)
+    compared = [c for c in genes.columns if c not in GENE_KEY]
+    cur = current.select(*GENE_KEY, *[F.col(c).alias(f"_cur_{c}") for c in compared])
+    pairs = genes.distinct().join(cur, GENE_KEY)
+    changed = F.filter(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_cur_{c}")), F.lit(c)) for c in compared]),
+                       lambda x: x.isNotNull())
+    return (pairs.withColumn("changed", F.array_sort(changed)).where(F.size("changed") > 0)
+            .select("database_name", "gene_id", "modified_date",
+                    F.col("_cur_modified_date").alias("current_modified_date"), "changed"))

@@ -41,3 +41,10 @@ def test_merge_is_order_and_split_independent(spark):
     again = snapshots.merge_current_genes(step, genes)
     assert whole.exceptAll(step).count() == 0 and step.exceptAll(whole).count() == 0
     assert again.exceptAll(whole).count() == 0 and whole.count() == again.count()
+
+
+@pytest.mark.parametrize("lake", ["sf0.01", "odd"])
+def test_superseded_rows_match_sql(spark, lake):
+    root = data_dir(lake)
+    assert assert_same_rows(snapshots.superseded_gene_rows(spark, root), root,
+                            reports_sql.SUPERSEDED_GENE_ROWS_SQL) > 0
