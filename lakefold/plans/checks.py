@@ -261,3 +261,19 @@ def mirna_coordinate_check(spark: SparkSession, lake_root: str) -> DataFrame:
               .when(F.col("_b") > F.col("length"), "outside").otherwise("ok"))
     return joined.select("database_name", "transcript_id", "value", F.when(ok, F.col("_a")).alias("mirna_start"),
                          F.when(ok, F.col("_b")).alias("mirna_end"), status.alias("status"))
+
+
+def canonical_transcript_mismatch(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Genes whose canonical transcript exists but belongs to another gene or to none.
+
+    The gene export joins the canonical transcript by id alone, so such a gene is exported with another gene's
+    transcript name. One row per distinct (database_name, gene_id, canonical_transcript_id, transcript_gene_id).
+    """
+    lake = Lake(spark, lake_root)
+    genes = lake.gene.where(F.col("canonical_transcript_id").isNotNull()).select(
+        "database_name", "gene_id", "canonical_transcript_id")
+    owners = lake.transcript.select("database_name", F.col("transcript_id").alias("canonical_transcript_id"),
+                                    F.col("gene_id").alias("transcript_gene_id"))
+    return (genes.join(owners, ["database_name", "canonical_transcript_id"])
+            .where(~F.col("transcript_gene_id").eqNullSafe(F.col("gene_id")))
+            .select("database_name", "gene_id", "canonical_transcript_id", "transcript_gene_id").distinct())

@@ -142,3 +142,9 @@ SELECT q.database_name, q.transcript_id, q.value, CASE WHEN ok THEN a END AS mir
             WHEN b > l.length THEN 'outside' ELSE 'ok' END AS status
 FROM q LEFT JOIN l USING (database_name, transcript_id)
 """
+
+CANONICAL_TRANSCRIPT_MISMATCH_SQL = """
+SELECT DISTINCT g.database_name, g.gene_id, g.canonical_transcript_id, t.gene_id AS transcript_gene_id
+FROM gene g JOIN transcript t ON t.database_name = g.database_name AND t.transcript_id = g.canonical_transcript_id
+WHERE t.gene_id IS DISTINCT FROM g.gene_id
+"""

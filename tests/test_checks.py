@@ -16,6 +16,7 @@ CASES = [
     (checks.gc_content_parse_check, checks_sql.GC_CONTENT_PARSE_CHECK_SQL),
     (checks.attribute_code_usage, checks_sql.ATTRIBUTE_CODE_USAGE_SQL),
     (checks.mirna_coordinate_check, checks_sql.MIRNA_COORDINATE_CHECK_SQL),
+    (checks.canonical_transcript_mismatch, checks_sql.CANONICAL_TRANSCRIPT_MISMATCH_SQL),
 ]
 
 
