@@ -74,3 +74,22 @@ def sweep_groups(ranges: DataFrame, group: Sequence[str], start: str, end: str,
             .join(runs_in, ["_slice", *group])
             .withColumn("_run", F.col("_local_runs") + F.coalesce("_carry_runs", F.lit(0)))
             .drop("_slice", "_local_prev", "_carry_end", "_prev", "_opens", "_local_runs", "_carry_runs"))
+
+
+def number_rows(df: DataFrame, order: Sequence, slices: int | None = None) -> DataFrame:
+    """Add `_position`, the 1-based rank of each row in the total `order` (which must not tie).
+
+    Rows are range-partitioned into ordered slices and staged; each slice numbers its own rows and adds the row
+    counts of the slices before it, taken from a table with one row per slice. No task holds more than a slice.
+    """
+    spark = df.sparkSession
+    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sliced = stage(df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id()), "row-slices")
+    counts = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
+    before = counts.withColumn(
+        "_before", F.coalesce(F.sum("_n").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)),
+                              F.lit(0))).drop("_n")
+    local = F.row_number().over(Window.partitionBy("_slice").orderBy(*order))
+    return (sliced.withColumn("_local", local).join(F.broadcast(before), "_slice")
+            .withColumn("_position", (F.col("_before") + F.col("_local")).cast("bigint"))
+            .drop("_slice", "_local", "_before"))

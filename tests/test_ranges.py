@@ -52,3 +52,11 @@ def test_sweep_spread_over_many_slices_matches_a_sequential_scan(spark):
                 top = e if top is None else max(top, e)
                 want[(g, i)] = run
         assert got == want
+
+
+def test_number_rows_over_many_slices(spark):
+    from pyspark.sql import functions as F
+    from lakefold.operators.intervals import number_rows
+    df = spark.range(1000).select((F.col("id") * 7919 % 1000).alias("k"), F.lit("x").alias("v"))
+    got = sorted((r._position, r.k) for r in number_rows(df, [F.col("k").asc()], slices=9).collect())
+    assert got == [(i + 1, i) for i in range(1000)]
