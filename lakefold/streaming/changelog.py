@@ -62,3 +62,13 @@ def run_to_end(query_writer, checkpoint: str) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def compact_log(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], target: str) -> DataFrame:
+    """Write the current rows of a change log (latest batch per key) as one table at `target` and return it.
+
+    Readers can then start from the compacted table instead of every batch folder; the log itself is left as it
+    is, since a running query may still append to it.
+    """
+    latest_per_key(read_log(spark, path, schema), keys).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)

@@ -49,3 +49,17 @@ def test_restart_with_more_files_counts_each_row_once(spark, scratch, name, job,
     job(spark, root, out, source, 1)
     table.where("_half = 1").drop("_half").repartition(3).write.mode("append").parquet(source)
     assert_same_rows(job(spark, root, out, source, 1), root, sql)
+
+
+def test_compacted_log_equals_reading_the_log(spark, scratch):
+    from lakefold.streaming.changelog import compact_log, latest_per_key, log_writer, read_log
+    schema_ddl = "k long, v string"
+    write = log_writer(f"{scratch}/log")
+    write(spark.createDataFrame([(1, "a"), (2, "b")], schema_ddl), 0)
+    write(spark.createDataFrame([(1, "c")], schema_ddl), 1)
+    write(spark.createDataFrame([(1, "c")], schema_ddl), 1)
+    schema = spark.createDataFrame([], schema_ddl).schema
+    compacted = compact_log(spark, f"{scratch}/log", schema, ["k"], f"{scratch}/compact")
+    assert sorted(compacted.collect()) == sorted(latest_per_key(read_log(spark, f"{scratch}/log", schema),
+                                                                ["k"]).collect())
+    assert sorted(tuple(r) for r in compacted.collect()) == [(1, "c"), (2, "b")]
