@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakefold.operators.joins import broadcast_if_small
+from lakefold.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 from lakefold.session import checkpoint_root
 
 CORE_TABLES = (
@@ -60,11 +60,31 @@ class Lake:
         and the mark carries over to any filter or projection of it."""
         if name in self.overrides:
             return self.overrides[name]
+        if name in SHARED_TABLES and name not in self._cache:
+            self._prove_shared_tables()
         if name not in self._cache:
-            df = read_table(self.spark, self.root, name)
-            self._cache[name] = self.small(df) if name in SHARED_TABLES else df
+            self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
 
+    def _prove_shared_tables(self) -> None:
+        """Count every shared vocabulary in one job (each count stops past the broadcast bound) and cache each
+        table, marked for broadcast when it is within the bound."""
+        from pyspark.sql import functions as F
+
+        tables = {name: read_table(self.spark, self.root, name) for name in SHARED_TABLES
+                  if name not in self.overrides}
+        if not tables:
+            return
+        limited = [df.limit(BROADCAST_MAX_ROWS + 1).select(F.lit(name).alias("table")) for name, df in tables.items()]
+        union = limited[0]
+        for part in limited[1:]:
+            union = union.unionByName(part)
+        counts = {r["table"]: r["n"] for r in union.groupBy("table").agg(F.count(F.lit(1)).alias("n")).collect()}
+        for name, df in tables.items():
+            small = counts.get(name, 0) <= BROADCAST_MAX_ROWS
+            self.memo[(df.semanticHash(), BROADCAST_MAX_ROWS)] = small
+            self._cache[name] = F.broadcast(df) if small else df
+
     def with_tables(self, **tables: DataFrame) -> "Lake":
         """A copy of this lake with some tables replaced."""
         return Lake(self.spark, self.root, {**self.overrides, **tables})
