@@ -151,10 +151,11 @@ def transcript_gene_consistency(spark: SparkSession, lake_root: str) -> DataFram
     """Transcripts on another region or strand than a row of their gene, or sticking out of its span."""
     lake = Lake(spark, lake_root)
     t = lake.transcript.select("database_name", "transcript_id", "gene_id", "seq_region_id",
-                               "seq_region_start", "seq_region_end", "seq_region_strand").distinct()
+                               "seq_region_start", "seq_region_end", "seq_region_strand")
     g = lake.gene.select("database_name", "gene_id", F.col("seq_region_id").alias("g_region"),
                          F.col("seq_region_start").alias("g_start"), F.col("seq_region_end").alias("g_end"),
-                         F.col("seq_region_strand").alias("g_strand")).distinct()
+                         F.col("seq_region_strand").alias("g_strand"))
+    # Repeated rows only repeat pairs, and the result is made distinct once at the end.
     pairs = t.join(g, ["database_name", "gene_id"])
     problems = F.array(
         F.when(F.col("seq_region_id") != F.col("g_region"), F.lit("region")),
