@@ -4,5 +4,3 @@ The core folds lookup tables into sets of values per key and attaches them to ma
 gene, transcript and translation exports, the catalogue of genomes that drives them, and checks and reports over
 the same tables. Everything is expressed with DataFrame operations so that Catalyst plans the work.
 """
-
-__all__ = ["session"]
