@@ -252,6 +252,18 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
 
 
+def one_of_each_family(docs: DataFrame) -> DataFrame:
+    """The rows of `docs` that stay when each near-duplicate group is left with its smallest id, with all columns.
+
+    Texts without words are no duplicates and stay. A group without any id keeps all its rows, and rows that repeat
+    the smallest id with an equal text all stay.
+    """
+    families = near_duplicates(docs, carry=True)
+    gone = stage(families.where("doc_id <> component_id or (doc_id is null and component_id is not null)")
+                 .select(F.col("row_key").alias("_gone")).distinct(), "near-copies")
+    return docs.join(gone, F.xxhash64(docs["doc_id"], docs["text"]) == gone["_gone"], "left_anti")
+
+
 def document_families(spark: SparkSession, corpus: str) -> DataFrame:
     """Every document with the near-duplicate group it belongs to."""
     return near_duplicates(read_table(spark, corpus, "documents"))

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from lakefold.llm.textbytes import byte_column, counts, words
 from lakefold.sources.lake import read_table
@@ -53,7 +54,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     return np.stack(columns, axis=1)
 
 
-@F.arrow_udf("array<double>")
+@F.arrow_udf(ArrayType(DoubleType()))
 def statistics(texts: pa.Array) -> pa.Array:
     """`text_statistics` as a column."""
     table = text_statistics(texts)
