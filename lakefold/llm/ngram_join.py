@@ -1,8 +1,10 @@
 """Near-duplicate groups: documents linked by the Jaccard similarity of their word n-gram sets, found with tries.
 
 1. Each document becomes a set of n-gram hashes. Equal sets are one node from here on.
-2. All n-grams have one global order, the most frequent last. Two sets of the wanted similarity must share one of the
-   first n-grams of each in that order (the prefix filter), so nodes that share one are put in one candidate group.
+2. All n-grams have one global order: first a fixed part of them, chosen by hash and sorted by how many sets have them,
+   then the others, the most frequent last. Two sets of the wanted similarity must share one of the first n-grams of
+   each in that order (the prefix filter), so nodes that share one are put in one candidate group. An n-gram that only
+   one set has leads nowhere, and most texts have enough of those to fill their prefix.
 3. The sets of a candidate group go into a trie, common n-grams first, so that sets share the beginnings of their
    paths. Each set walks the trie with the overlap so far and leaves a branch as soon as the n-grams that remain can't
    reach the similarity, or when everything below is already in its own group.
@@ -28,6 +30,9 @@ from lakefold.sources.lake import read_table
 #: The most frequent n-grams, by counts over the whole corpus, that are put last in the global order. The number bounds
 #: what is sent to every task; with fewer, candidate groups are larger, but the result is the same.
 COMMON = 1 << 18
+#: Part of all n-grams whose sets are counted. Texts of which more than about a third also stands elsewhere become
+#: candidates; a larger part would spare some of them and shuffle more.
+COUNTED = 0.3
 #: N-grams of a candidate group that one task takes. A larger group is cut into blocks, and each pair of blocks meets.
 BLOCK = 1_500_000
 
@@ -80,6 +85,10 @@ def _describe(width: int):
 
 
 def _prefixes(width: int, percent: int, common):
+    """The counted n-grams of each set, and those of the others that are in its prefix whatever the counts.
+
+    `spare` says how many more counted n-grams a set has than its prefix is long.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text")):
             found = shingles(words(batch["text"]), width)
@@ -87,7 +96,12 @@ def _prefixes(width: int, percent: int, common):
             node = _node(plain, count)
             value, text, count = _sets(found, common.value)
             place = np.arange(len(value)) - np.repeat(np.cumsum(count) - count, count)
-            lead = place < (count - (percent * count + 99) // 100 + 1)[text]
+            prefix = count - (percent * count + 99) // 100 + 1
+            low = value < np.uint64(int(COUNTED * (1 << 63)))
+            spare = np.bincount(text[low], minlength=len(count)) - prefix
+            yield pa.record_batch({"gram": pa.array(value[low].view(np.int64)), "node": pa.array(node[text[low]]),
+                                   "spare": pa.array(spare[text[low]].astype(np.int32))})
+            lead = ~low & (place < prefix[text])
             value, name = value[lead], node[text[lead]]
             order = np.lexsort((name, value))
             value, name = value[order], name[order]
@@ -98,9 +112,9 @@ def _prefixes(width: int, percent: int, common):
             tied = np.unique(np.stack([hub[hub != name], name[hub != name]]), axis=1)
             hubs = np.unique(tied[0])
             knot = lambda x: mixed(x.view(np.uint64)).view(np.int64)
-            yield pa.record_batch({
-                "gram": pa.array(np.concatenate([value[new].view(np.int64), knot(tied[0]), knot(hubs)])),
-                "node": pa.array(np.concatenate([name[new], tied[1], hubs]))})
+            gram = np.concatenate([value[new].view(np.int64), knot(tied[0]), knot(hubs)])
+            yield pa.record_batch({"gram": pa.array(gram), "node": pa.array(np.concatenate([name[new], tied[1], hubs])),
+                                   "spare": pa.nulls(len(gram), pa.int32())})
     return run
 
 
@@ -216,8 +230,15 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     common = spark.sparkContext.broadcast(
         np.stack([counts["value"].to_numpy(np.int64)[by_value].view(np.uint64), last[by_value]]))
 
-    grams = rows.select("text").mapInArrow(_prefixes(width, percent, common), "gram long, node long")
-    near = (grams.withColumn("hub", F.min("node").over(Window.partitionBy("gram"))).where("node <> hub")
+    grams = rows.select("text").mapInArrow(_prefixes(width, percent, common), "gram long, node long, spare int")
+    shared = stage(grams.withColumn("held", F.count(F.lit(1)).over(Window.partitionBy("gram"))).where("held > 1"),
+                   "shared-grams")
+    counted = shared.where("spare is not null").distinct()
+    in_set = Window.partitionBy("node")
+    leading = (counted.withColumns({"place": F.row_number().over(in_set.orderBy("held", "gram")),
+                                    "all": F.count(F.lit(1)).over(in_set)}).where("place <= all - spare"))
+    prefixes = leading.select("gram", "node").unionByName(shared.where("spare is null").select("gram", "node"))
+    near = (prefixes.withColumn("hub", F.min("node").over(Window.partitionBy("gram"))).where("node <> hub")
             .select(F.col("node").alias("src"), F.col("hub").alias("dst")).distinct())
     groups = connected_components(near).withColumnRenamed("component", "part")
 
