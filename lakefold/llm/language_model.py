@@ -26,13 +26,14 @@ from lakefold.sources.lake import read_table
 #: Bytes before a byte that its probability depends on.
 ORDER = 6
 #: Part of all bytes that must follow a context for it to have a restaurant.
-SHARE = 1e-5
+SHARE = 2e-5
 #: Sampling passes over all restaurants, and the first of them that count.
 SWEEPS, BURN_IN = 10, 4
 #: Discount and strength by length of the context.
 DISCOUNT, STRENGTH = (0.4, 0.5, 0.6, 0.7, 0.75, 0.8, 0.8), (1.0,) * 7
-#: The most frequent words, whose counts every task gets. Those of rarer words are joined.
-FREQUENT = 1_000_000
+#: Every task gets the counts of words that make up at least one part in FREQUENT of the corpus; there can't be more than
+#: FREQUENT of them. The counts of rarer words are joined.
+FREQUENT = 4_000_000
 #: Stands for the end of a text among the words.
 END = 0
 
@@ -119,27 +120,32 @@ def seat(customers: np.ndarray, weight: np.ndarray, discount: np.ndarray, rng: n
 
 
 def sample_predictions(length: np.ndarray, context: np.ndarray, symbol: np.ndarray, count: np.ndarray) -> tuple:
-    """`(contexts, table)`: for each length the sorted contexts, and for all of them the averaged probability of every
-    byte. Input: a row for each byte seen after each restaurant's context; context lengths 0 to ORDER."""
+    """`(contexts, column, table)`: for each length the sorted contexts, and a row of averaged probabilities for each of
+    them. A byte's place in it is given by `column`; all bytes that were never seen share the last one.
+
+    Input: a row for each byte seen after each restaurant's context; context lengths 0 to ORDER."""
+    seen = np.unique(symbol)
+    column = np.full(256, len(seen))
+    column[seen] = np.arange(len(seen))
     contexts = [np.unique(context[length == k]) for k in range(ORDER + 1)]
     contexts[0] = np.zeros(1, np.int64)
     for k in range(ORDER, 1, -1):  # every restaurant has its parent
         contexts[k - 1] = np.union1d(contexts[k - 1], contexts[k] & ((1 << 8 * (k - 1)) - 1))
     first = np.cumsum([0, *map(len, contexts)])
-    direct = np.zeros((first[-1], 256), np.int64)
+    direct = np.zeros((first[-1], len(seen) + 1), np.float32)
     for k in range(ORDER + 1):
         own = length == k
-        np.add.at(direct, (first[k] + np.searchsorted(contexts[k], context[own]), symbol[own]), count[own])
+        np.add.at(direct, (first[k] + np.searchsorted(contexts[k], context[own]), column[symbol[own]]), count[own])
     parent = [None] + [first[k - 1] + np.searchsorted(contexts[k - 1], contexts[k] & ((1 << 8 * (k - 1)) - 1))
                        for k in range(1, ORDER + 1)]
     rng = np.random.default_rng(11)
     tables = np.minimum(direct, 1).astype(np.float32)
     total, chance = np.zeros(direct.shape, np.float32), np.full(direct.shape, 1 / 256, np.float32)
     for sweep in range(SWEEPS):
-        arrivals = np.zeros((first[-1], 256), np.float32)  # customers that the children's tables send
+        arrivals = np.zeros(direct.shape, np.float32)  # customers that the children's tables send
         for k in range(ORDER, -1, -1):
             rows = slice(first[k], first[k + 1])
-            customers = direct[rows] + arrivals[rows].astype(np.int64)
+            customers = direct[rows] + arrivals[rows]
             at = np.nonzero(customers)
             base = chance[parent[k]][at] if k else np.full(len(at[0]), 1 / 256)
             weight = (STRENGTH[k] + DISCOUNT[k] * tables[rows].sum(axis=1))[at[0]] * base
@@ -156,11 +162,11 @@ def sample_predictions(length: np.ndarray, context: np.ndarray, symbol: np.ndarr
                             + back * (chance[parent[k]] if k else np.float32(1 / 256))) / size
         if sweep >= BURN_IN:
             total += chance
-    return contexts, total / (SWEEPS - BURN_IN)
+    return contexts, column, total / (SWEEPS - BURN_IN)
 
 
-def text_scores(texts: pa.Array, contexts: list[np.ndarray], table: np.ndarray) -> np.ndarray:
-    """Log10 probability of each text; `table` has log10 probabilities for the restaurants of `contexts`."""
+def text_scores(texts: pa.Array, contexts: list[np.ndarray], column: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Log10 probability of each text, from `sample_predictions` with the log10 of its table."""
     stream, begins = byte_stream(texts)
     if not len(stream):
         return np.zeros(0)
@@ -172,12 +178,12 @@ def text_scores(texts: pa.Array, contexts: list[np.ndarray], table: np.ndarray)
             at = np.minimum(np.searchsorted(contexts[k], own), len(contexts[k]) - 1)
             row = np.where(contexts[k][at] == own, first + at, row)
         first += len(contexts[k])
-    return np.add.reduceat(table[row, stream], begins[:-1], dtype=np.float64)
+    return np.add.reduceat(table[row, column[stream]], begins[:-1], dtype=np.float64)
 
 
 def _score(model):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        contexts, table, names, gains = model.value
+        contexts, column, table, names, gains = model.value
         for batch in (part for whole in batches for part in slices(whole, "text")):
             found = words(batch["text"])
             name, n = found.hashes.view(np.int64), np.diff(found.first)
@@ -187,7 +193,7 @@ def _score(model):
             seen, rare = np.append(0, np.cumsum(known)), np.append(0, np.cumsum(~known))
             yield pa.record_batch({
                 "doc_id": batch["doc_id"], "n_tokens": pa.array(n + 1), "n_known": pa.array(np.diff(seen[found.first])),
-                "gain": pa.array(np.diff(gain[found.first])), "score": pa.array(text_scores(batch["text"], contexts, table)),
+                "gain": pa.array(np.diff(gain[found.first])), "score": pa.array(text_scores(batch["text"], contexts, column, table)),
                 "rare": pa.ListArray.from_arrays(pa.array(rare[found.first].astype(np.int32)), pa.array(name[~known]))})
     return run
 
@@ -223,10 +229,10 @@ def language_scores(docs: DataFrame, held: Column, doc_id: str = "doc_id", text:
     by_word = counts.where("kind = 0").select("key", "n")
     tokens, kinds, ends = by_word.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)),
                                       F.coalesce(F.sum(F.when(F.col("key") == END, F.col("n"))), F.lit(0))).head()
-    top = by_word.orderBy(F.desc("n"), "key").limit(FREQUENT).toPandas().sort_values("key")
+    top = by_word.where(F.col("n") >= tokens / FREQUENT).toPandas().sort_values("key")
     seats = _restaurants(counts.where("kind = 1")).toPandas()
-    contexts, chances = sample_predictions(*(seats[c].to_numpy(np.int64) for c in ("length", "context", "symbol", "n")))
-    model = spark.sparkContext.broadcast((contexts, np.log10(chances), top["key"].to_numpy(np.int64),
+    contexts, column, chances = sample_predictions(*(seats[c].to_numpy(np.int64) for c in ("length", "context", "symbol", "n")))
+    model = spark.sparkContext.broadcast((contexts, column, np.log10(chances), top["key"].to_numpy(np.int64),
                                           np.log10(top["n"].to_numpy(float) + 0.5)))
     scored = stage(rows.select("doc_id", "text").mapInArrow(
         _score(model), f"doc_id {dict(rows.dtypes)['doc_id']}, n_tokens long, n_known long, gain double, score double, "

@@ -27,8 +27,8 @@ from lakefold.operators.graph import connected_components
 from lakefold.sinks.staging import stage
 from lakefold.sources.lake import read_table
 
-#: The most frequent n-grams, by counts over the whole corpus, that are put last in the global order. The number bounds
-#: what is sent to every task; with fewer, candidate groups are larger, but the result is the same.
+#: N-grams that make up at least one part in COMMON of all repetitions in the corpus are put last in the global order.
+#: There can't be more than COMMON of them, which bounds what is sent to every task. The result doesn't depend on it.
 COMMON = 1 << 18
 #: Part of all n-grams whose sets are counted. Texts of which more than about a third also stands elsewhere become
 #: candidates; a larger part would spare some of them and shuffle more.
@@ -223,8 +223,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     rows = keyed(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")))
     sets = stage(rows.mapInArrow(_describe(width), f"doc_id {dict(rows.dtypes)['doc_id']}, row_key long, n long, "
                                  "node long, repeated array<struct<value:long,count:long>>"), "shingle-sets")
-    counts = (sets.select(F.inline("repeated")).groupBy("value").agg(F.sum("count").alias("count"))
-              .orderBy(F.desc("count"), "value").limit(COMMON).toPandas())
+    counts = sets.select(F.inline("repeated")).groupBy("value").agg(F.sum("count").alias("count"))
+    least = (sets.select(F.inline("repeated")).agg(F.sum("count")).head()[0] or 0) / COMMON
+    counts = counts.where(F.col("count") >= least).toPandas().sort_values(["count", "value"], ascending=[False, True])
     last = np.arange(len(counts), 0, -1).astype(np.uint64) + np.uint64(1 << 63)
     by_value = np.argsort(counts["value"].to_numpy(np.int64))
     common = spark.sparkContext.broadcast(

@@ -92,13 +92,23 @@ class QualityModel:
 
 
 def _calibrated(binned: list, steps: int = 50) -> tuple[float, float]:
-    """Slope and shift of a logistic curve over (difference, label, count), by Newton's method."""
+    """Slope and shift of a logistic curve over (difference, label, count), by Newton's method.
+
+    A weak pull towards one half and zero keeps the curve in place where the classes are perfectly apart.
+    """
     x, y, n = (np.array(c, float) for c in zip(*binned))
-    design, w = np.stack([x, np.ones(len(x))], axis=1), np.array([0.1, 0.0])
+    design, usual = np.stack([x, np.ones(len(x))], axis=1), np.array([0.5, 0.0])
+
+    def loss(w):
+        return (n * np.logaddexp(0, np.where(y > 0, -1, 1) * (design @ w))).sum() + ((w - usual) ** 2).sum() / 2
+
+    w = usual
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(design @ w, -40, 40)))
-        slope = design.T @ (n * (p - y)) + 1e-3 * w
-        w = w - np.clip(np.linalg.solve((design.T * (n * p * (1 - p))) @ design + 1e-3 * np.eye(2), slope), -1, 1)
+        step = np.linalg.solve((design.T * (n * p * (1 - p))) @ design + np.eye(2), design.T @ (n * (p - y)) + w - usual)
+        while loss(w - step) > loss(w) and abs(step).max() > 1e-9:
+            step = step / 2
+        w = w - step
     return float(w[0]), float(w[1])
 
 
