@@ -27,6 +27,7 @@ from lakefold.sources.lake import read_table
 UNIT = 8
 #: The program stops when its value is this close to the best possible one.
 GAP = 2e-4
+STALLED = 200
 #: How the vocabulary file's tokeniser splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -97,15 +98,19 @@ def cutting_stock(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[
     """
     m = len(sizes)
     patterns = np.diag(capacity // sizes).astype(float)
+    inverse = np.diag(1 / np.diag(patterns))
     # A good start: long pieces with the piece that fills their sequence, where there are enough of those.
     place = {size: k for k, size in enumerate(sizes.tolist())}
     for k, size in enumerate(sizes.tolist()):
         other = place.get(capacity - size)
         if 2 * size > capacity and other is not None and demand[other] >= demand[k]:
             patterns[other, k] = 1
-    inverse = np.linalg.inv(patterns)
-    times = inverse @ demand
-    while True:
+            inverse[other, k] = -inverse[other, other] * inverse[k, k]
+    # Slightly uneven demands keep the method from going round in circles where many pieces are equally rare; it also
+    # ends when the last STALLED patterns have saved nothing.
+    times = inverse @ (demand + np.random.default_rng(5).uniform(0, 1e-3, m))
+    least, since = times.sum(), 0
+    while since < STALLED:
         prices = inverse.sum(axis=0)
         value, new = best_pattern(prices, sizes, capacity)
         if value <= 1 + 1e-9 or times.sum() * (1 - 1 / value) <= max(0.5, GAP * times.sum()):
@@ -119,11 +124,13 @@ def cutting_stock(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[
         inverse[out] /= step[out]
         others = np.arange(m) != out
         inverse[others] -= np.outer(step[others], inverse[out])
+        since = 0 if times.sum() < least * (1 - 1e-6) else since + 1
+        least = min(least, times.sum())
     chosen, left = [], demand.astype(np.int64).copy()
     for k in np.argsort(-times):
         pattern = patterns[:, k].astype(np.int64)
         used = pattern > 0
-        n = min(int(times[k] + 1e-6), int((left[used] // pattern[used]).min()))
+        n = min(int(times[k] + 1e-2), int((left[used] // pattern[used]).min()))
         if n:
             chosen.append((n, pattern))
             left -= n * pattern
