@@ -17,8 +17,8 @@ from lakefold.sources.lake import read_table
 #: Rounds stop when nothing moves, or after this many.
 ROUNDS = 8
 #: A group larger than this part of a shard's quota is linked in pieces of about that size: it can't fit one shard, and
-#: small pieces fill shards evenly.
-PIECE = 1 / 8
+#: pieces that leave room fill shards evenly.
+PIECE = 1 / 2
 
 
 def text_links(docs: DataFrame, piece_rows: int) -> DataFrame:
