@@ -86,7 +86,7 @@ def production_name_conflicts(spark: SparkSession, lake_root: str) -> DataFrame:
     lake = Lake(spark, lake_root)
     names = production_names(lake.meta)
     return (names.groupBy("species")
-            .agg(F.countDistinct("database_name", "species_id").alias("owners"), F.count(F.lit(1)).alias("rows"),
+            .agg(F.countDistinct(F.struct("database_name", "species_id")).alias("owners"), F.count(F.lit(1)).alias("rows"),
                  sorted_set(F.col("database_name")).alias("databases"))
             .where((F.col("owners") > 1) | (F.col("rows") > F.col("owners"))))
 
@@ -184,7 +184,7 @@ def gene_rule_breaks(lake: Lake) -> DataFrame:
         ("past_region_end", F.col("seq_region_end") > F.col("_region_length")),
         ("modified_before_created", F.col("modified_date") < F.col("created_date")),
     ]
-    reasons = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda x: x.isNotNull())
+    reasons = F.array_sort(F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks])))
     return rows.withColumn("reasons", reasons).select(*lake.gene.columns, "reasons")
 
 

@@ -140,13 +140,13 @@ def mane_coverage(spark: SparkSession, lake_root: str) -> DataFrame:
     code = lake.attrib_type.where(F.col("code") == MANE_SELECT_CODE).select("attrib_type_id")
     mane_tx = (lake.transcript_attrib.join(code, "attrib_type_id").select("database_name", "transcript_id")
                .distinct())
-    mane_genes = (lake.transcript.select("database_name", "transcript_id", "gene_id")
-                  .join(mane_tx, ["database_name", "transcript_id"])
-                  .select("database_name", "gene_id", F.lit(True).alias("has_mane")).distinct())
-    canonical = mane_tx.select("database_name", F.col("transcript_id").alias("canonical_transcript_id"),
-                               F.lit(True).alias("canonical_mane"))
+    owned = (lake.transcript.select("database_name", "transcript_id", "gene_id")
+             .join(mane_tx, ["database_name", "transcript_id"]).distinct())
+    mane_genes = owned.select("database_name", "gene_id", F.lit(True).alias("has_mane")).distinct()
+    canonical = owned.select("database_name", "gene_id", F.col("transcript_id").alias("canonical_transcript_id"),
+                             F.lit(True).alias("canonical_mane"))
     flags = (coding.join(mane_genes, ["database_name", "gene_id"], "left")
-             .join(canonical, ["database_name", "canonical_transcript_id"], "left"))
+             .join(canonical, ["database_name", "gene_id", "canonical_transcript_id"], "left"))
     per_species = (flags.groupBy("species")
                    .agg(F.count(F.lit(1)).alias("coding_genes"),
                         F.count(F.when(F.col("has_mane"), 1)).alias("with_mane"),

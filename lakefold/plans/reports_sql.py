@@ -98,11 +98,11 @@ WITH {SCOPED_CUR_CTE},
 coding AS (SELECT * FROM scur WHERE biotype = 'protein_coding'),
 mt AS (SELECT DISTINCT a.database_name, a.transcript_id FROM transcript_attrib a
        JOIN attrib_type t USING (attrib_type_id) WHERE t.code = 'MANE_Select'),
-mg AS (SELECT DISTINCT t.database_name, t.gene_id FROM transcript t JOIN mt USING (database_name, transcript_id)),
+mg AS (SELECT DISTINCT t.database_name, t.gene_id, t.transcript_id FROM transcript t JOIN mt USING (database_name, transcript_id)),
 f AS (SELECT c.species,
              EXISTS (SELECT 1 FROM mg WHERE mg.database_name = c.database_name AND mg.gene_id = c.gene_id) AS has_mane,
-             EXISTS (SELECT 1 FROM mt WHERE mt.database_name = c.database_name
-                     AND mt.transcript_id = c.canonical_transcript_id) AS canon
+             EXISTS (SELECT 1 FROM mg WHERE mg.database_name = c.database_name AND mg.gene_id = c.gene_id
+                     AND mg.transcript_id = c.canonical_transcript_id) AS canon
       FROM coding c),
 s AS (SELECT species, count(*) AS coding_genes, count(*) FILTER (WHERE has_mane) AS with_mane,
              count(*) FILTER (WHERE canon) AS canonical_is_mane FROM f GROUP BY ALL),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from lakefold.sources.lake import read_table
+from lakefold.sources.lake import read_table, table_path
 
 BATCH_COLUMN = "_batch"
 
@@ -51,9 +51,15 @@ def stream_table(spark: SparkSession, lake_root: str, name: str, source: str | N
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if source is None:
+    if source is None and not _is_folder(spark, table_path(lake_root, name)):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(lake_root)
-    return reader.parquet(source)
+    return reader.parquet(source or table_path(lake_root, name))
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table is a folder of part files, which is streamed as such, or a single file."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
 
 
 def run_to_end(query_writer, checkpoint: str) -> None:
