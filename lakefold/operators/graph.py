@@ -28,7 +28,7 @@ def chase_roots(parents: DataFrame, node: str = "node", parent: str = "parent")
     edges = stage(parents.select(F.col(node).alias("node"), F.col(parent).alias("ptr")), "graph-edges")
     has_parent = edges.select(F.col("node").alias("ptr"), F.lit(False).alias("done"))
     state = (edges.join(has_parent, "ptr", "left")
-             .select("node", "ptr", F.lit(1).alias("depth"), F.coalesce("done", F.lit(True)).alias("done")))
+             .select("node", "ptr", F.lit(1).cast("bigint").alias("depth"), F.coalesce("done", F.lit(True)).alias("done")))
     n = edges.count()
     rounds = max(1, math.ceil(math.log2(max(n, 1))) + 1)
     for i in range(rounds):

@@ -12,7 +12,7 @@ _TRANSCRIPT_CODES = {"miRNA": "miRNA_coordinates", "Frameshift": "frameshift", "
 
 
 def _code_sets(codes: dict) -> str:
-    return ",\n       ".join(f"{sql_set('value', chr(39).join(['code = ', c, '']))} AS {out}"
+    return ",\n       ".join(sql_set("value", f"code = '{c}'") + f" AS {out}"
                              for c, out in codes.items())
 
 

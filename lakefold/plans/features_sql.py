@@ -74,7 +74,7 @@ HAVING count(*) FILTER (WHERE db_name = 'GO') > 0
 
 def _attribute_sets_sql(table: str, id_col: str, codes: dict) -> str:
     quoted = ", ".join(f"'{c}'" for c in codes)
-    sets = ",\n       ".join(f"{sql_set('value', f'code = {chr(39)}{c}{chr(39)}')} AS {out}" for c, out in codes.items())
+    sets = ",\n       ".join(sql_set("value", f"code = '{c}'") + f" AS {out}" for c, out in codes.items())
     return f"""
 SELECT a.database_name, a.{id_col},
        {sets}

@@ -16,11 +16,12 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lakefold.operators.scope import production_names
 from lakefold.operators.sets import attach_sets, fold_sets
 from lakefold.session import scratch_path
-from lakefold.sinks.datasets import PARTITION_COLUMN, replace_partitions
+from lakefold.sinks.datasets import PARTITION_COLUMN, read_dataset, replace_partitions
 from lakefold.sources.lake import Lake
 from lakefold.sources.sql import register_lake_views, sql_query
 
@@ -112,4 +113,7 @@ def spec_export(spark: SparkSession, lake_root: str, spec: Mapping | str = GENE_
     register_lake_views(lake)
     species = [r[0] for r in production_names(lake.meta).select("species").distinct().collect()]
     path = export_spec(spark, spec, species, out_root or scratch_path(spark, "spec"))
-    return spark.read.parquet(path)
+    # Folder names alone would make numbers of species names that are all digits.
+    fields = [StructField(f.name, StringType()) if f.name == PARTITION_COLUMN else f
+              for f in spark.read.parquet(path).schema]
+    return read_dataset(spark, path, StructType(fields))

@@ -21,7 +21,10 @@ def read_manifest(spark: SparkSession, path: str, rejected_path: str | None = No
     there as text. Blank lines are skipped.
     """
     lines = spark.read.text(path).where(F.trim(F.col("value")) != "")
-    is_object = F.json_object_keys(F.col("value")).isNotNull()
+    # Spark's JSON functions stop after the first value. Inside an array and inside an object, anything behind it shows.
+    alone = ((F.json_array_length(F.concat(F.lit("["), "value", F.lit("]"))) == 1)
+             & (F.size(F.json_object_keys(F.concat(F.lit('{"line":'), "value", F.lit("}")))) == 1))
+    is_object = F.json_object_keys("value").isNotNull() & F.coalesce(alone, F.lit(False))
     if rejected_path:
         lines.where(~is_object).write.mode("overwrite").text(rejected_path)
     return (lines.where(is_object).select(F.from_json(F.col("value"), MANIFEST_SCHEMA).alias("m"))

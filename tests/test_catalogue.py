@@ -39,6 +39,9 @@ def test_manifest_rejects_lines_that_are_not_objects(spark, scratch):
              '{"species": "b", "database_name": "d2"}',
              '{"genome_uuid": "u3", "species": ',
              '[1, 2]',
+             '{"species": "a"} xyz',
+             '{"species": "a"}] xyz',
+             '{"species": "a"}, {"species": "b"}',
              '',
              '{"genome_uuid": "u4", "species": "c", "database_name": "d3"}']
     path = f"{scratch}/manifest.jsonl"
@@ -47,7 +50,8 @@ def test_manifest_rejects_lines_that_are_not_objects(spark, scratch):
     rows = [tuple(r) for r in read_manifest(spark, path, f"{scratch}/rejected").collect()]
     assert sorted(rows, key=str) == sorted([("u1", "a", "d1"), ("u4", "c", "d3"), (None, "b", "d2")], key=str)
     rejected = sorted(r.value for r in spark.read.text(f"{scratch}/rejected").collect())
-    assert rejected == sorted(['{"genome_uuid": "u3", "species": ', '[1, 2]'])
+    assert rejected == sorted(x for x in lines if x and "xyz" in x or x in (
+        '{"genome_uuid": "u3", "species": ', '[1, 2]', '{"species": "a"}, {"species": "b"}'))
 
 
 def test_page_export_counts_match_sql(spark, scratch):
