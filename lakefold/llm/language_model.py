@@ -124,7 +124,7 @@ def sample_predictions(length: np.ndarray, context: np.ndarray, symbol: np.ndarr
     them. A byte's place in it is given by `column`; all bytes that were never seen share the last one.
 
     Input: a row for each byte seen after each restaurant's context; context lengths 0 to ORDER."""
-    seen = np.unique(symbol)
+    seen = np.unique(np.concatenate([symbol, *(context >> 8 * k & 255 for k in range(ORDER))]))
     column = np.full(256, len(seen))
     column[seen] = np.arange(len(seen))
     contexts = [np.unique(context[length == k]) for k in range(ORDER + 1)]
@@ -165,25 +165,35 @@ def sample_predictions(length: np.ndarray, context: np.ndarray, symbol: np.ndarr
     return contexts, column, total / (SWEEPS - BURN_IN)
 
 
-def text_scores(texts: pa.Array, contexts: list[np.ndarray], column: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Log10 probability of each text, from `sample_predictions` with the log10 of its table."""
+def longer_contexts(contexts: list[np.ndarray], column: np.ndarray) -> np.ndarray:
+    """For each context's row, and each byte before that context, the row of both together; 0 where they have none."""
+    first = np.cumsum([0, *map(len, contexts)])
+    longer = np.zeros((first[-1], column.max() + 1), np.int32)
+    for k in range(1, ORDER + 1):
+        parent = first[k - 1] + np.searchsorted(contexts[k - 1], contexts[k] & ((1 << 8 * (k - 1)) - 1))
+        longer[parent, column[contexts[k] >> 8 * (k - 1)]] = np.arange(first[k], first[k + 1])
+    return longer
+
+
+def text_scores(texts: pa.Array, longer: np.ndarray, column: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Log10 probability of each text, from `longer_contexts` and `sample_predictions` with the log10 of its table."""
     stream, begins = byte_stream(texts)
     if not len(stream):
         return np.zeros(0)
-    value = grams(stream, begins) >> 8
-    row, first = np.zeros(len(stream), np.int64), 1
-    for k in range(1, ORDER + 1):
-        if len(contexts[k]):
-            own = value & ((1 << 8 * k) - 1)
-            at = np.minimum(np.searchsorted(contexts[k], own), len(contexts[k]) - 1)
-            row = np.where(contexts[k][at] == own, first + at, row)
-        first += len(contexts[k])
-    return np.add.reduceat(table[row, column[stream]], begins[:-1], dtype=np.float64)
+    symbol = column[stream]
+    depth = np.arange(len(stream)) - np.repeat(begins[:-1], np.diff(begins))
+    row, at = np.zeros(len(stream), np.int32), np.arange(len(stream))
+    for k in range(1, ORDER + 1):  # only bytes whose context has a restaurant so far can have a longer one
+        before = np.where(depth[at] >= k, symbol[np.maximum(at - k, 0)], column[0])
+        found = longer[row[at], before]
+        at = at[found > 0]
+        row[at] = found[found > 0]
+    return np.add.reduceat(table[row, symbol], begins[:-1], dtype=np.float64)
 
 
 def _score(model):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        contexts, column, table, names, gains = model.value
+        longer, column, table, names, gains = model.value
         for batch in (part for whole in batches for part in slices(whole, "text")):
             found = words(batch["text"])
             name, n = found.hashes.view(np.int64), np.diff(found.first)
@@ -193,7 +203,7 @@ def _score(model):
             seen, rare = np.append(0, np.cumsum(known)), np.append(0, np.cumsum(~known))
             yield pa.record_batch({
                 "doc_id": batch["doc_id"], "n_tokens": pa.array(n + 1), "n_known": pa.array(np.diff(seen[found.first])),
-                "gain": pa.array(np.diff(gain[found.first])), "score": pa.array(text_scores(batch["text"], contexts, column, table)),
+                "gain": pa.array(np.diff(gain[found.first])), "score": pa.array(text_scores(batch["text"], longer, column, table)),
                 "rare": pa.ListArray.from_arrays(pa.array(rare[found.first].astype(np.int32)), pa.array(name[~known]))})
     return run
 
@@ -232,8 +242,8 @@ def language_scores(docs: DataFrame, held: Column, doc_id: str = "doc_id", text:
     top = by_word.where(F.col("n") >= tokens / FREQUENT).toPandas().sort_values("key")
     seats = _restaurants(counts.where("kind = 1")).toPandas()
     contexts, column, chances = sample_predictions(*(seats[c].to_numpy(np.int64) for c in ("length", "context", "symbol", "n")))
-    model = spark.sparkContext.broadcast((contexts, column, np.log10(chances), top["key"].to_numpy(np.int64),
-                                          np.log10(top["n"].to_numpy(float) + 0.5)))
+    model = spark.sparkContext.broadcast((longer_contexts(contexts, column), column, np.log10(chances),
+                                          top["key"].to_numpy(np.int64), np.log10(top["n"].to_numpy(float) + 0.5)))
     scored = stage(rows.select("doc_id", "text").mapInArrow(
         _score(model), f"doc_id {dict(rows.dtypes)['doc_id']}, n_tokens long, n_known long, gain double, score double, "
                        "rare array<long>").withColumn("row", F.monotonically_increasing_id()), "text-scores")

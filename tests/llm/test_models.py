@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lakefold.llm.language_model import document_likelihood, language_scores, sample_predictions, text_scores
+from lakefold.llm.language_model import document_likelihood, language_scores, longer_contexts, sample_predictions, text_scores
 from lakefold.llm.quality import document_quality, train_quality
 from lakefold.llm.toxicity import document_toxicity, toxic_features, train_toxicity
 from lakefold.sources.lake import read_table
@@ -55,7 +55,7 @@ def test_predictions_sum_to_one_and_follow_counts():
     contexts, column, table = sample_predictions(length, context, np.array([98, 99, 98, 120]), np.array([90, 2, 5, 50]))
     assert np.allclose(table[:, :-1].sum(axis=1) + table[:, -1] * (257 - table.shape[1]), 1, atol=1e-4)
     assert table[1, column[98]] > 0.8 > table[0, column[98]] and contexts[1].tolist() == [97]
-    scores = text_scores(pa.array(["ab", "ax", None]), contexts, column, np.log10(table))
+    scores = text_scores(pa.array(["ab", "ax", None]), longer_contexts(contexts, column), column, np.log10(table))
     assert scores[2] > scores[0] > scores[1]
 
 
