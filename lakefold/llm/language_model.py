@@ -34,6 +34,8 @@ DISCOUNT, STRENGTH = (0.4, 0.5, 0.6, 0.7, 0.75, 0.8, 0.8), (1.0,) * 7
 #: Every task gets the counts of words that make up at least one part in FREQUENT of the corpus; there can't be more than
 #: FREQUENT of them. The counts of rarer words are joined.
 FREQUENT = 4_000_000
+#: Bytes scored at a time, so that what is computed for them stays in the processor's cache.
+CACHED = 1 << 15
 #: Stands for the end of a text among the words.
 END = 0
 
@@ -182,13 +184,19 @@ def text_scores(texts: pa.Array, longer: np.ndarray, column: np.ndarray, table:
         return np.zeros(0)
     symbol = column[stream]
     depth = np.arange(len(stream)) - np.repeat(begins[:-1], np.diff(begins))
-    row, at = np.zeros(len(stream), np.int32), np.arange(len(stream))
-    for k in range(1, ORDER + 1):  # only bytes whose context has a restaurant so far can have a longer one
-        before = np.where(depth[at] >= k, symbol[np.maximum(at - k, 0)], column[0])
-        found = longer[row[at], before]
-        at = at[found > 0]
-        row[at] = found[found > 0]
-    return np.add.reduceat(table[row, symbol], begins[:-1], dtype=np.float64)
+    flat, width, chance = longer.ravel(), longer.shape[1], np.empty(len(stream), table.dtype)
+    for begin in range(0, len(stream), CACHED):
+        here = slice(begin, begin + CACHED)
+        row = np.zeros(len(symbol[here]), np.int64)
+        at = np.arange(len(row))
+        for k in range(1, ORDER + 1):  # only bytes whose context has a restaurant so far can have a longer one
+            before = np.where(depth[here].take(at) >= k, symbol.take(np.maximum(at + (begin - k), 0)), column[0])
+            found = flat.take(row.take(at) * width + before)
+            more = np.flatnonzero(found)
+            at = at.take(more)
+            row[at] = found.take(more)
+        chance[here] = table.ravel().take(row * table.shape[1] + symbol[here])
+    return np.add.reduceat(chance, begins[:-1], dtype=np.float64)
 
 
 def _score(model):
