@@ -1,4 +1,7 @@
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
 from lakefold.plans import exports, exports_sql, features, features_sql
 from tests.conftest import data_dir
@@ -71,3 +74,28 @@ def test_export_refuses_two_genomes_with_one_species_name(spark, scratch):
                                      "genome_uuid string, species string, database_name string")
     with _pytest.raises(exports.ProductionNameClash):
         exports.export_genomes(spark, data_dir("sf0.001"), manifest, scratch)
+
+
+def test_a_genome_is_exported_from_its_own_database(spark, scratch):
+    root, lake = data_dir("sf0.001"), f"{scratch}/lake"
+    os.mkdir(lake)
+    for name in os.listdir(root):
+        if name != "meta.parquet":
+            os.symlink(f"{root}/{name}", f"{lake}/{name}")
+    meta = spark.read.parquet(f"{root}/meta.parquet")
+    # Made up for the test: the species of every database bear one name.
+    is_name = F.col("meta_key") == "species.production_name"
+    meta.withColumn("meta_value", F.when(is_name, "same").otherwise(F.col("meta_value"))).write.parquet(f"{lake}/meta.parquet")
+    database = meta.where(is_name).agg(F.min("database_name")).head()[0]
+    assert meta.where(is_name).select("database_name").distinct().count() > 1
+    manifest = spark.createDataFrame([(None, "same", database)], "genome_uuid string, species string, database_name string")
+    exports.export_genomes(spark, lake, manifest, f"{scratch}/out", ["gene"])
+    regions = spark.read.parquet(f"{root}/seq_region.parquet").join(
+        meta.where(is_name).select("database_name", "species_id"), ["database_name", "species_id"])
+    genes = spark.read.parquet(f"{root}/gene.parquet").where(F.col("database_name") == database)
+    # A gene is exported with its canonical transcript, so one that has none in the lake is left out.
+    canonical = spark.read.parquet(f"{root}/transcript.parquet").select(
+        "database_name", F.col("transcript_id").alias("canonical_transcript_id"))
+    expected = (genes.join(regions, ["database_name", "seq_region_id"])
+                .join(canonical, ["database_name", "canonical_transcript_id"]).count())
+    assert spark.read.parquet(f"{scratch}/out/gene").count() == expected > 0
