@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import os
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,31 +32,45 @@ STALLED = 200
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def byte_ranks(path: str) -> dict[bytes, int]:
-    """Vocabulary of a byte-level BPE file: each token's bytes and id. Raises ValueError for other kinds of tokeniser.
+def byte_ranks(file: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Vocabulary of a byte-level BPE file, given as its text: the id of each token's bytes, and of each special token.
 
-    Such files write a byte that isn't printable as the next free character from 256 on.
+    Raises ValueError for other kinds of tokeniser. Such files write a byte that isn't printable as the next free
+    character from 256 on.
     """
-    with open(path, encoding="utf-8") as file:
-        whole = json.load(file)
+    whole = json.loads(file)
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     letters = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*plain}))}
-    special = {t["content"] for t in whole["added_tokens"]}
+    special = {t["content"]: t["id"] for t in whole["added_tokens"]}
     vocabulary, merges = whole["model"]["vocab"], whole["model"].get("merges", [])
     ids = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in merges]
     if whole["model"]["type"] != "BPE" or (whole["pre_tokenizer"] or {}).get("type") != "ByteLevel" or ids != sorted(ids):
-        raise ValueError(f"{path} is not a byte-level BPE whose ids follow its merges")
-    return {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if token not in special}
+        raise ValueError("not a byte-level BPE whose ids follow its merges")
+    return {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if token not in special}, special
 
 
-def _cut(ranks, length: int):
+def token_ids(file: str) -> Callable[[str], np.ndarray]:
+    """A function that gives a text's ids under the byte-level BPE file with this text."""
+    import tiktoken
+    from tokenizers import Tokenizer
+    ranks, special = byte_ranks(file)
+    fast = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+    def ids(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # its expression can't take in a run of a million blanks
+            return np.array(Tokenizer.from_str(file).encode(text, add_special_tokens=False).ids, np.uint32)
+    return ids
+
+
+def _cut(file, length: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-        encoding = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks.value, special_tokens={})
+        encode = token_ids(file.value)
         for batch in (part for whole in batches for part in slices(whole, "text")):
             at, start, size, crc, total = [], [], [], [], []
             for i, text in enumerate(batch["text"].to_pylist()):
-                ids = np.append(encoding.encode_to_numpy(text or "").astype("<u4"), np.uint32(0)).astype("<u4").tobytes()
+                ids = np.append(encode(text or ""), np.uint32(0)).astype("<u4").tobytes()
                 for s in range(0, len(ids), 4 * length):
                     piece = ids[s:s + 4 * length]
                     at.append(i)
@@ -152,14 +166,16 @@ def packed_sequences(docs: DataFrame, tokenizer: str, length: int = 1024, doc_id
 
     A document's tokens are those of its text and a final 0; a null text counts as empty. Piece `start` to
     `start + length` of them stands in `sequence_id` from `offset` on, and `ids_crc32` is the checksum of its ids as
-    little-endian 32-bit numbers. Strings of special tokens in a text are ordinary text. Null ids and repeated rows are
-    packed like any other. An empty table gives no rows. Other columns are not read. `tokenizer` is the path of a
+    little-endian 32-bit numbers. A special token's name in a text is that token, as the tokenizers library reads it.
+    Null ids and repeated rows are packed like any other. An empty table gives no rows. Other columns are not read. `tokenizer` is the path of a
     byte-level BPE file, and `length` a multiple of 8.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    ranks = spark.sparkContext.broadcast(byte_ranks(tokenizer))
-    cut = rows.mapInArrow(_cut(ranks, length), f"doc_id {dict(rows.dtypes)['doc_id']}, start long, length long, "
+    with open(tokenizer, encoding="utf-8") as file:
+        shared = spark.sparkContext.broadcast(file.read())
+    byte_ranks(shared.value)  # refuses an unsuitable file before any task starts
+    cut = rows.mapInArrow(_cut(shared, length), f"doc_id {dict(rows.dtypes)['doc_id']}, start long, length long, "
                                                "ids_crc32 long, doc_tokens long")
     pieces = stage(cut.withColumn("units", F.ceil(F.col("length") / UNIT).cast("int"))
                    .withColumn("piece", F.monotonically_increasing_id()), "token-pieces")

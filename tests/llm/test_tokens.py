@@ -43,7 +43,6 @@ def test_cutting_stock_uses_every_piece():
 def _whole(pieces, rows):
     """Every token id lies in one piece, and sequences have no gaps."""
     exact = Tokenizer.from_file(BYTES)
-    exact.encode_special_tokens = True
     want = Counter()
     for i, text in rows:
         ids = np.array([*exact.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
@@ -63,7 +62,7 @@ def _whole(pieces, rows):
 
 
 def test_packing_odd_rows(spark):
-    rows = ODD + [(50, "a <|endoftext|> b")]
+    rows = ODD + [(50, "a <|endoftext|> b"), (51, "a" + " " * 1_500_000 + "b")]
     _whole(packed_sequences(documents(spark, rows), BYTES).collect(), rows)
     assert packed_sequences(documents(spark).limit(0), BYTES).count() == 0
 
