@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakefold.operators.sketches import similar_pairs
-from lakefold.plans.features import gene_term_sets, transcript_term_sets
+from lakefold.plans.features import gene_term_sets, transcript_term_links, transcript_term_sets
 from lakefold.plans.reports import scoped_current_genes, scoped_gene_ids, species_scope
 from lakefold.sources.lake import Lake
 
@@ -21,13 +21,18 @@ SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 20240101
 
 
+def scoped_transcripts(lake: Lake) -> DataFrame:
+    """`(species, database_name, transcript_id)` of every transcript row on a scoped region, repeats included."""
+    return (lake.transcript.select("database_name", "transcript_id", "seq_region_id")
+            .join(species_scope(lake), ["database_name", "seq_region_id"])
+            .select("species", "database_name", "transcript_id"))
+
+
 def scoped_transcript_sets(lake: Lake) -> DataFrame:
     """`(species, database_name, transcript_id, go_terms)` for transcripts with a row on a scoped region."""
-    tx = (lake.transcript.select("database_name", "transcript_id", "seq_region_id")
-          .join(species_scope(lake), ["database_name", "seq_region_id"])
-          .select("species", "database_name", "transcript_id").distinct())
-    return tx.join(transcript_term_sets(lake).select("database_name", "transcript_id", "go_terms"),
-                   ["database_name", "transcript_id"])
+    return scoped_transcripts(lake).distinct().join(
+        transcript_term_sets(lake).select("database_name", "transcript_id", "go_terms"),
+        ["database_name", "transcript_id"])
 
 
 def go_term_cooccurrence(spark: SparkSession, lake_root: str, min_transcripts: int = 5) -> DataFrame:
@@ -47,11 +52,14 @@ def go_term_cooccurrence(spark: SparkSession, lake_root: str, min_transcripts: i
 
 
 def approx_distinct_go_terms(spark: SparkSession, lake_root: str) -> DataFrame:
-    """Estimated distinct GO terms and annotated transcripts per species (about 1% standard error)."""
-    sets = scoped_transcript_sets(Lake(spark, lake_root))
-    labels = sets.select("species", "database_name", "transcript_id", F.explode("go_terms").alias("term"))
-    return (labels.groupBy("species")
-            .agg(F.approx_count_distinct("term", DISTINCT_RSD).cast("double").alias("est_terms"),
+    """Estimated distinct GO terms and annotated transcripts per species (about 1% standard error).
+
+    Repeated links and transcript rows don't change a sketch, so the joined links go into it as they are.
+    """
+    lake = Lake(spark, lake_root)
+    links = transcript_term_links(lake).where(F.col("display_label").isNotNull())
+    return (scoped_transcripts(lake).join(links, ["database_name", "transcript_id"]).groupBy("species")
+            .agg(F.approx_count_distinct("display_label", DISTINCT_RSD).cast("double").alias("est_terms"),
                  F.approx_count_distinct(F.concat_ws("\u0001", "database_name", F.col("transcript_id")
                                                      .cast("string")), DISTINCT_RSD).cast("double")
                  .alias("est_transcripts")))

@@ -24,6 +24,12 @@ def test_distinct_estimates_within_five_percent(spark):
         assert abs(est[species].est_transcripts - transcripts) <= 0.05 * transcripts
 
 
+def test_distinct_estimates_build_no_exact_sets(spark, capsys):
+    approximate.approx_distinct_go_terms(spark, data_dir("sf0.01")).explain()
+    plan = capsys.readouterr().out
+    assert "approx_count_distinct" in plan and "collect_set" not in plan
+
+
 def test_quantiles_within_rank_error(spark):
     root = data_dir("sf0.01")
     _, rows = duckdb_rows(root, approximate_sql.SCOPED_CURRENT_LENGTHS_SQL)
