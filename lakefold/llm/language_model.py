@@ -1,10 +1,11 @@
 """Log probabilities of texts under a hierarchical Pitman-Yor model of their characters.
 
-The model predicts each byte of a text from the bytes before it. A context is a restaurant whose customers are the bytes
-seen after it; its parent is the context without the first byte, and each of its tables sends one customer there. Gibbs
-sampling seats the customers, and the predictive probabilities of the samples are averaged. A context opens a restaurant
-of its own when it makes up a given share of the corpus, so there are at most 1 / share of each length; rarer ones
-belong to their parent.
+The model predicts each byte of a text from the bytes before it. Every context that occurs is a restaurant whose
+customers are the bytes seen after it; its parent is the context without the first byte, and each of its tables sends
+one customer there. Gibbs sampling seats the customers, and the predictive probabilities of the samples are averaged.
+
+Contexts that end in the same bytes form a subtree, which one task can seat on its own. Subtrees meet only in the
+shortest contexts, whose number doesn't depend on the corpus: these get the sums of the tables of all subtrees.
 
 For comparison every text also gets its probability under single-word frequencies with add-half smoothing.
 """
@@ -15,6 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,19 +27,21 @@ from lakefold.sources.lake import read_table
 
 #: Bytes before a byte that its probability depends on.
 ORDER = 6
-#: Part of all bytes that must follow a context for it to have a restaurant.
-SHARE = 2e-5
+#: Length of the contexts that subtrees share.
+SHARED = 2
 #: Sampling passes over all restaurants, and the first of them that count.
 SWEEPS, BURN_IN = 10, 4
 #: Discount and strength by length of the context.
 DISCOUNT, STRENGTH = (0.4, 0.5, 0.6, 0.7, 0.75, 0.8, 0.8), (1.0,) * 7
-#: Every task gets the counts of words that make up at least one part in FREQUENT of the corpus; there can't be more than
-#: FREQUENT of them. The counts of rarer words are joined.
+#: Every task gets the counts of words that make up at least one part in FREQUENT of the corpus, and the predictions of
+#: at most FREQUENT bytes with their contexts, the most frequent ones. Those of all others are joined.
 FREQUENT = 4_000_000
-#: Bytes scored at a time, so that what is computed for them stays in the processor's cache.
-CACHED = 1 << 15
+#: Subtrees are seated together until they have this many bytes with their contexts.
+TOGETHER = 1_000_000
 #: Stands for the end of a text among the words.
 END = 0
+#: Bits of a key below the context that names its subtree.
+SUBTREE = 8 * (ORDER - SHARED)
 
 
 def byte_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -65,11 +69,11 @@ def byte_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def grams(stream: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """Each byte with the ORDER bytes before it in the next places, the nearest lowest; 0 before a text begins."""
+    """Each byte in the lowest place and the ORDER bytes before it above, the nearest highest; 0 before a text begins."""
     value = stream.astype(np.int64)
     depth = np.arange(len(stream)) - np.repeat(begins[:-1], np.diff(begins))
     for k in range(1, ORDER + 1):
-        value[k:] |= np.where(depth[k:] >= k, stream[:-k], 0).astype(np.int64) << (8 * k)
+        value[k:] |= np.where(depth[k:] >= k, stream[:-k], 0).astype(np.int64) << (8 * (ORDER + 1 - k))
     return value
 
 
@@ -88,17 +92,21 @@ def _once(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words (kind 0) and of bytes with their contexts (kind 1)."""
+    """Counts of words (kind 0) and of bytes with their contexts (kind 1) in the texts to learn from. What bytes follow
+    in other texts is listed too, with a count of 0."""
     def written(kind, key, n):
         return pa.record_batch({"kind": pa.array(np.full(len(key), kind, np.int32)), "key": pa.array(key),
                                 "n": pa.array(n.astype(np.int64))})
 
     held: list[list] = [[], []]
     for batch in (part for whole in batches for part in slices(whole, "text")):
-        found = words(batch["text"]).hashes.view(np.int64)
-        for kind, key in enumerate((np.append(found, np.full(len(batch), END)), grams(*byte_stream(batch["text"])))):
-            held[kind].append(_once(key))
-            if len(held[kind]) == 8:
+        learned, others = batch.filter(batch["learn"])["text"], batch.filter(pc.invert(batch["learn"]))["text"]
+        found = words(learned).hashes.view(np.int64)
+        other = np.unique(grams(*byte_stream(others)))
+        held[0].append(_once(np.append(found, np.full(len(learned), END))))
+        held[1] += [_once(grams(*byte_stream(learned))), (other, np.zeros(len(other), np.int64))]
+        for kind in (0, 1):
+            if len(held[kind]) >= 8:
                 held[kind] = [_tally(held[kind])]
                 if len(held[kind][0][0]) > 2_000_000:
                     yield written(kind, *held[kind].pop())
@@ -107,130 +115,165 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield written(kind, *_tally(held[kind]))
 
 
-def seat(customers: np.ndarray, weight: np.ndarray, discount: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """Tables of each dish when its customers sit down one after the other: a new table has `weight`, the others their
-    customers less the discount. From the 64th customer on, an eighth of those seated sit down at a time."""
+def seat(customers: np.ndarray, others: np.ndarray, base: np.ndarray, discount: float,
+         rng: np.random.Generator) -> np.ndarray:
+    """Tables of each dish when its customers sit down one after the other: a new table weighs `base` times `others` (the
+    strength and the discount for each table of other dishes) and the discount for each table of its own, the others
+    their customers less the discount. From the 64th customer on, an eighth of those seated sit down at a time."""
     tables = np.minimum(customers, 1).astype(float)
-    seated, active = 1, np.flatnonzero(customers > 1)
-    while len(active):
-        some = np.minimum(max(1, seated // 8) if seated >= 64 else 1, customers[active] - seated).astype(np.int64)
-        new = weight[active] / (np.maximum(seated - discount[active] * tables[active], 1e-9) + weight[active])
-        tables[active] += rng.binomial(some, new)
-        seated += max(1, seated // 8) if seated >= 64 else 1
-        active = active[customers[active] > seated]
+    more = np.flatnonzero(customers > 1)
+    more = more[np.argsort(-customers[more])]
+    less, others, base, own, seated = -customers[more], others[more], base[more], np.ones(len(more)), 1
+    while n := int(np.searchsorted(less, -seated)):  # dishes with more customers than are seated
+        weight = (others[:n] + discount * own[:n]) * base[:n]
+        new = weight / (np.maximum(seated - discount * own[:n], 1e-9) + weight)
+        some = seated // 8 if seated >= 64 else 1
+        own[:n] += (rng.random(n) < new if some == 1 else
+                    rng.binomial(np.minimum(some, -less[:n] - seated).astype(np.int64), new))
+        seated += some
+    tables[more] = own
     return tables
 
 
-def sample_predictions(length: np.ndarray, context: np.ndarray, symbol: np.ndarray, count: np.ndarray) -> tuple:
-    """`(contexts, column, table)`: for each length the sorted contexts, and a row of averaged probabilities for each of
-    them. A byte's place in it is given by `column`; all bytes that were never seen share the last one.
-
-    Input: a row for each byte seen after each restaurant's context; context lengths 0 to ORDER."""
-    seen = np.unique(np.concatenate([symbol, *(context >> 8 * k & 255 for k in range(ORDER))]))
-    column = np.full(256, len(seen))
-    column[seen] = np.arange(len(seen))
-    contexts = [np.unique(context[length == k]) for k in range(ORDER + 1)]
-    contexts[0] = np.zeros(1, np.int64)
-    for k in range(ORDER, 1, -1):  # every restaurant has its parent
-        contexts[k - 1] = np.union1d(contexts[k - 1], contexts[k] & ((1 << 8 * (k - 1)) - 1))
-    first = np.cumsum([0, *map(len, contexts)])
-    direct = np.zeros((first[-1], len(seen) + 1), np.float32)
-    for k in range(ORDER + 1):
-        own = length == k
-        np.add.at(direct, (first[k] + np.searchsorted(contexts[k], context[own]), column[symbol[own]]), count[own])
-    parent = [None] + [first[k - 1] + np.searchsorted(contexts[k - 1], contexts[k] & ((1 << 8 * (k - 1)) - 1))
-                       for k in range(1, ORDER + 1)]
+def sample(key: np.ndarray, customers: np.ndarray, lengths: range, above: tuple[np.ndarray, np.ndarray],
+           sweeps: int = SWEEPS, burn_in: int = BURN_IN) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Seat the restaurants of the given context lengths, longest first.
+
+    `key` has the longest contexts with a byte each, sorted, as `grams` writes them, and `customers` how often the byte
+    came there. `above` has the same for contexts one byte shorter than the shortest, with their predictions. Returns
+    the averaged prediction for each key, and the keys above with the tables of the last sample that belong to them.
+    """
+    parent, place, rooms = [], [], []
+    for _ in lengths:
+        context = key >> 8
+        place.append(np.cumsum(np.append(False, context[1:] != context[:-1])[:len(key)]))
+        rooms.append(int(place[-1][-1]) + 1 if len(key) else 0)
+        key, up = np.unique((key >> 16 << 8) | (key & 255), return_inverse=True)
+        parent.append(up)
+    outer = above[1][np.searchsorted(above[0], key)]
     rng = np.random.default_rng(11)
-    tables = np.minimum(direct, 1).astype(np.float32)
-    total, chance = np.zeros(direct.shape, np.float32), np.full(direct.shape, 1 / 256, np.float32)
-    for sweep in range(SWEEPS):
-        arrivals = np.zeros(direct.shape, np.float32)  # customers that the children's tables send
-        for k in range(ORDER, -1, -1):
-            rows = slice(first[k], first[k + 1])
-            customers = direct[rows] + arrivals[rows]
-            at = np.nonzero(customers)
-            base = chance[parent[k]][at] if k else np.full(len(at[0]), 1 / 256)
-            weight = (STRENGTH[k] + DISCOUNT[k] * tables[rows].sum(axis=1))[at[0]] * base
-            tables[rows] = 0
-            tables[rows][at] = seat(customers[at], weight, np.full(len(at[0]), DISCOUNT[k]), rng)
-            if k:
-                np.add.at(arrivals, parent[k], tables[rows])
-        for k in range(ORDER + 1):
-            rows = slice(first[k], first[k + 1])
-            customers = direct[rows] + arrivals[rows]
-            size = STRENGTH[k] + customers.sum(axis=1, keepdims=True)
-            back = STRENGTH[k] + DISCOUNT[k] * tables[rows].sum(axis=1, keepdims=True)
-            chance[rows] = (customers - DISCOUNT[k] * tables[rows]
-                            + back * (chance[parent[k]] if k else np.float32(1 / 256))) / size
-        if sweep >= BURN_IN:
-            total += chance
-    return contexts, column, total / (SWEEPS - BURN_IN)
-
-
-def longer_contexts(contexts: list[np.ndarray], column: np.ndarray) -> np.ndarray:
-    """For each context's row, and each byte before that context, the row of both together; 0 where they have none."""
-    first = np.cumsum([0, *map(len, contexts)])
-    longer = np.zeros((first[-1], column.max() + 1), np.int32)
-    for k in range(1, ORDER + 1):
-        parent = first[k - 1] + np.searchsorted(contexts[k - 1], contexts[k] & ((1 << 8 * (k - 1)) - 1))
-        longer[parent, column[contexts[k] >> 8 * (k - 1)]] = np.arange(first[k], first[k + 1])
-    return longer
+    levels = range(len(lengths))
+    guests, tables, chance = [customers] * len(lengths), [np.ones(len(p)) for p in parent], [outer] * (len(lengths) + 1)
+    for i in reversed(levels):
+        chance[i] = chance[i + 1][parent[i]]
+    total = np.zeros(len(customers))
+    for sweep in range(sweeps):
+        arrived = customers
+        for i, k in zip(levels, lengths):
+            back = STRENGTH[k] + DISCOUNT[k] * np.bincount(place[i], tables[i], rooms[i])
+            others = back[place[i]] - DISCOUNT[k] * tables[i]
+            guests[i], tables[i] = arrived, seat(arrived, others, chance[i + 1][parent[i]], DISCOUNT[k], rng)
+            arrived = np.bincount(parent[i], tables[i], len(chance[i + 1]))
+        for i, k in reversed(list(zip(levels, lengths))):
+            size = STRENGTH[k] + np.bincount(place[i], guests[i], rooms[i])
+            back = STRENGTH[k] + DISCOUNT[k] * np.bincount(place[i], tables[i], rooms[i])
+            chance[i] = (guests[i] - DISCOUNT[k] * tables[i]
+                         + back[place[i]] * chance[i + 1][parent[i]]) / size[place[i]]
+        if sweep >= burn_in:
+            total += chance[0]
+    return total / max(sweeps - burn_in, 1), key, arrived
+
+
+def _subtrees(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys and counts of whole subtrees, from batches sorted by key."""
+    held, size = [], 0
+    for batch in batches:
+        key, n = (batch[c].to_numpy() for c in ("key", "n"))
+        if size >= TOGETHER and len(key):
+            same = int(np.searchsorted(key >> SUBTREE, held[-1][0][-1] >> SUBTREE, side="right"))
+            held.append((key[:same], n[:same]))
+            if same == len(key):
+                continue
+            yield tuple(np.concatenate(x) for x in zip(*held))
+            held, size, key, n = [], 0, key[same:], n[same:]
+        if len(key):
+            held.append((key, n))
+            size += len(key)
+    if held:
+        yield tuple(np.concatenate(x) for x in zip(*held))
+
+
+def _tables(shared):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, n in _subtrees(batches):
+            _, above, tables = sample(key, n, range(ORDER, SHARED, -1), shared.value, BURN_IN)
+            yield pa.record_batch({"key": pa.array(above), "n": pa.array(tables)})
+    return run
 
 
-def text_scores(texts: pa.Array, longer: np.ndarray, column: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Log10 probability of each text, from `longer_contexts` and `sample_predictions` with the log10 of its table."""
-    stream, begins = byte_stream(texts)
-    if not len(stream):
-        return np.zeros(0)
-    symbol = column[stream]
-    depth = np.arange(len(stream)) - np.repeat(begins[:-1], np.diff(begins))
-    flat, width, chance = longer.ravel(), longer.shape[1], np.empty(len(stream), table.dtype)
-    for begin in range(0, len(stream), CACHED):
-        here = slice(begin, begin + CACHED)
-        row = np.zeros(len(symbol[here]), np.int64)
-        at = np.arange(len(row))
-        for k in range(1, ORDER + 1):  # only bytes whose context has a restaurant so far can have a longer one
-            before = np.where(depth[here].take(at) >= k, symbol.take(np.maximum(at + (begin - k), 0)), column[0])
-            found = flat.take(row.take(at) * width + before)
-            more = np.flatnonzero(found)
-            at = at.take(more)
-            row[at] = found.take(more)
-        chance[here] = table.ravel().take(row * table.shape[1] + symbol[here])
-    return np.add.reduceat(chance, begins[:-1], dtype=np.float64)
+def _predictions(shared):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, n in _subtrees(batches):
+            chance, _, _ = sample(key, n, range(ORDER, SHARED, -1), shared.value)
+            yield pa.record_batch({"key": pa.array(key), "n": pa.array(n), "gain": pa.array(np.log10(chance))})
+    return run
+
+
+def columns(df: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The two columns of a table, sorted by the first. They come as Arrow data, which has no object for each row."""
+    first, second = (c.to_numpy() for c in df.toArrow().columns)
+    order = np.argsort(first)
+    return first[order], second[order]
+
+
+def byte_predictions(counts: DataFrame) -> DataFrame:
+    """`key, n, gain` for each `key, n` of `counts`: the log10 probability of a byte after its context.
+
+    The shared contexts are first seated as if every byte had a table of its own in its subtree, then with the tables
+    that the subtrees had under those predictions.
+    """
+    def shared(customers: DataFrame):
+        key, n = columns(customers)
+        chance, _, _ = sample(key, n, range(SHARED, -1, -1), (np.arange(256), np.full(256, 1 / 256)))
+        return counts.sparkSession.sparkContext.broadcast((key, chance))
+
+    above = F.shiftleft(F.shiftright("key", 8 * (ORDER + 1 - SHARED)), 8).bitwiseOR(F.col("key").bitwiseAND(F.lit(255)))
+    subtrees = counts.repartition(F.shiftright("key", SUBTREE)).sortWithinPartitions("key")
+    first = shared(counts.groupBy(above.alias("key")).agg(F.sum("n").alias("n")))
+    tables = subtrees.mapInArrow(_tables(first), "key long, n double").groupBy("key").agg(F.sum("n").alias("n"))
+    return stage(subtrees.mapInArrow(_predictions(shared(tables)), "key long, n long, gain double"), "byte-predictions")
+
+
+def most_frequent(predictions: DataFrame) -> DataFrame:
+    """The rows with the highest `n`, at most FREQUENT of them; rows of equal `n` are all in or all out."""
+    sizes = predictions.groupBy("n").count().toPandas().sort_values("n", ascending=False)
+    within = sizes["n"][sizes["count"].cumsum() <= FREQUENT]
+    return predictions.where(F.col("n") >= int(within.min())) if len(within) else predictions.limit(0)
+
+
+def look_up(wanted: np.ndarray, key: np.ndarray, gain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The gain of each wanted key, 0 for those that are not in the sorted `key`; and which are."""
+    if not len(key):
+        return np.zeros(len(wanted)), np.zeros(len(wanted), bool)
+    order = np.argsort(wanted)  # neighbours are found near each other, in the processor's cache
+    ordered = wanted[order]
+    at = np.minimum(np.searchsorted(key, ordered), len(key) - 1)
+    same = key[at] == ordered
+    found, known = np.empty(len(wanted)), np.empty(len(wanted), bool)
+    found[order], known[order] = np.where(same, gain[at], 0), same
+    return found, known
 
 
 def _score(model):
+    def sums(wanted, first, key, gain):
+        """Of each text: the gains of known keys, their number, and the other keys."""
+        found, known = look_up(wanted, key, gain)
+        total, seen, rare = (np.append(0, np.cumsum(x))[first] for x in (found, known, ~known))
+        return np.diff(total), np.diff(seen), pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)), pa.array(wanted[~known]))
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        longer, column, table, names, gains = model.value
-        for batch in (part for whole in batches for part in slices(whole, "text")):
+        by_word, by_byte = model.value
+        for batch in (part for whole in batches for part in slices(whole, "text", 1 << 20)):
             found = words(batch["text"])
-            name, n = found.hashes.view(np.int64), np.diff(found.first)
-            at = np.minimum(np.searchsorted(names, name), max(len(names) - 1, 0))
-            known = names[at] == name if len(names) else np.zeros(len(name), bool)
-            gain = np.append(0, np.cumsum(np.where(known, gains[at] if len(names) else 0.0, 0.0)))
-            seen, rare = np.append(0, np.cumsum(known)), np.append(0, np.cumsum(~known))
+            gain, known, rare = sums(found.hashes.view(np.int64), found.first, *by_word)
+            stream, begins = byte_stream(batch["text"])
+            score, _, rare_bytes = sums(grams(stream, begins), begins, *by_byte)
             yield pa.record_batch({
-                "doc_id": batch["doc_id"], "n_tokens": pa.array(n + 1), "n_known": pa.array(np.diff(seen[found.first])),
-                "gain": pa.array(np.diff(gain[found.first])), "score": pa.array(text_scores(batch["text"], longer, column, table)),
-                "rare": pa.ListArray.from_arrays(pa.array(rare[found.first].astype(np.int32)), pa.array(name[~known]))})
+                "doc_id": batch["doc_id"], "n_tokens": pa.array(np.diff(found.first) + 1), "n_known": pa.array(known),
+                "gain": pa.array(gain), "score": pa.array(score), "rare": rare, "rare_bytes": rare_bytes})
     return run
 
 
-def _restaurants(counts: DataFrame) -> DataFrame:
-    """`(length, context, symbol, n)`: byte counts at the longest context that has a restaurant."""
-    least = SHARE * (counts.agg(F.sum("n")).head()[0] or 0)
-    rows = counts.select((F.col("key") % 256).cast("int").alias("symbol"), F.shiftright("key", 8).alias("before"), "n",
-                         F.lit(0).alias("length"))
-    for k in range(1, ORDER + 1):
-        here = F.col("before").bitwiseAND(F.lit((1 << 8 * k) - 1))
-        frequent = (rows.groupBy(here.alias("_context")).agg(F.sum("n").alias("_n")).where(F.col("_n") >= least)
-                    .select("_context", F.lit(k).alias("_length")))
-        rows = (rows.join(F.broadcast(frequent), here == F.col("_context"), "left")
-                .withColumn("length", F.coalesce("_length", "length")).drop("_context", "_length"))
-    context = F.expr("before & (shiftleft(1L, 8 * length) - 1)")
-    return rows.groupBy("length", context.alias("context"), "symbol").agg(F.sum("n").alias("n"))
-
-
 def language_scores(docs: DataFrame, held: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """`doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score` for every row.
 
@@ -241,27 +284,32 @@ def language_scores(docs: DataFrame, held: Column, doc_id: str = "doc_id", text:
     Other columns are read only by `held`.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), held.alias("held_out"))
-    counts = stage(rows.where("not held_out").select("text").mapInArrow(_count, "kind int, key long, n long")
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
+                       F.coalesce(~held, F.lit(False)).alias("learn"))
+    counts = stage(rows.select("text", "learn").mapInArrow(_count, "kind int, key long, n long")
                    .groupBy("kind", "key").agg(F.sum("n").alias("n")), "text-counts")
     by_word = counts.where("kind = 0").select("key", "n")
     tokens, kinds, ends = by_word.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)),
                                       F.coalesce(F.sum(F.when(F.col("key") == END, F.col("n"))), F.lit(0))).head()
-    top = by_word.where(F.col("n") >= tokens / FREQUENT).toPandas().sort_values("key")
-    seats = _restaurants(counts.where("kind = 1")).toPandas()
-    contexts, column, chances = sample_predictions(*(seats[c].to_numpy(np.int64) for c in ("length", "context", "symbol", "n")))
-    model = spark.sparkContext.broadcast((longer_contexts(contexts, column), column, np.log10(chances),
-                                          top["key"].to_numpy(np.int64), np.log10(top["n"].to_numpy(float) + 0.5)))
+    top = columns(by_word.where(F.col("n") >= tokens / FREQUENT))
+    by_byte = byte_predictions(counts.where("kind = 1").select("key", "n"))
+    usual = columns(most_frequent(by_byte).select("key", F.col("gain").cast("float")))
+    model = spark.sparkContext.broadcast(((top[0], np.log10(top[1] + 0.5)), usual))
     scored = stage(rows.select("doc_id", "text").mapInArrow(
         _score(model), f"doc_id {dict(rows.dtypes)['doc_id']}, n_tokens long, n_known long, gain double, score double, "
-                       "rare array<long>").withColumn("row", F.monotonically_increasing_id()), "text-scores")
+                       "rare array<long>, rare_bytes array<long>").withColumn("row", F.monotonically_increasing_id()),
+                   "text-scores")
     rare = (scored.select("row", F.explode("rare").alias("key")).join(by_word, "key", "left").groupBy("row")
             .agg(F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rest")))
+    rare_bytes = (scored.select("row", F.explode("rare_bytes").alias("key")).groupBy("row", "key").count()
+                  .join(by_byte.select("key", F.col("gain").alias("each")), "key").groupBy("row")
+                  .agg(F.sum(F.col("count") * F.col("each")).alias("rest_bytes")))
     whole = float(np.log10(tokens + 0.5 * (kinds + 1)))
     base = F.col("gain") + F.coalesce("rest", F.lit(0.0)) + float(np.log10(ends + 0.5)) - F.col("n_tokens") * whole
-    return (scored.drop("rare").join(rare, "row", "left")
+    return (scored.drop("rare", "rare_bytes").join(rare, "row", "left").join(rare_bytes, "row", "left")
             .select("doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0)) + int(ends > 0)).alias("n_known"),
-                    F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score"))
+                    F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"),
+                    (F.col("score") + F.coalesce("rest_bytes", F.lit(0.0))).alias("score")))
 
 
 def document_likelihood(spark: SparkSession, corpus: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lakefold.llm.language_model import document_likelihood, language_scores, longer_contexts, sample_predictions, text_scores
+from lakefold.llm.language_model import document_likelihood, language_scores, sample
 from lakefold.llm.quality import document_quality, train_quality
 from lakefold.llm.toxicity import document_toxicity, toxic_features, train_toxicity
 from lakefold.sources.lake import read_table
@@ -49,14 +49,36 @@ def test_toxic_features_of_made_up_insults():
     assert insults.tolist() == [1, 0, 0, 0] and hidden.tolist() == [0, 1, 0, 0] and near.tolist() == [1, 0, 0, 0]
 
 
-def test_predictions_sum_to_one_and_follow_counts():
-    # After "a" (97) mostly "b" came, after the empty context anything.
-    length, context = np.array([1, 1, 0, 0]), np.array([97, 97, 0, 0])
-    contexts, column, table = sample_predictions(length, context, np.array([98, 99, 98, 120]), np.array([90, 2, 5, 50]))
-    assert np.allclose(table[:, :-1].sum(axis=1) + table[:, -1] * (257 - table.shape[1]), 1, atol=1e-4)
-    assert table[1, column[98]] > 0.8 > table[0, column[98]] and contexts[1].tolist() == [97]
-    scores = text_scores(pa.array(["ab", "ax", None]), longer_contexts(contexts, column), column, np.log10(table))
-    assert scores[2] > scores[0] > scores[1]
+def test_predictions_sum_to_one_and_follow_counts(spark):
+    # After "a" (97) mostly "b" came, after "d" mostly "x", and "e" never came.
+    came = {(97, 98): 90, (97, 99): 2, (100, 98): 5, (100, 120): 50}
+    keys = [(context, byte) for context in (97, 100, 101) for byte in range(256)]
+    chance, _, _ = sample(np.array([c << 8 | b for c, b in keys]), np.array([came.get(k, 0) for k in keys], float),
+                          range(1, -1, -1), (np.arange(256), np.full(256, 1 / 256)))
+    table = chance.reshape(3, 256)
+    assert np.allclose(table.sum(axis=1), 1, atol=1e-4) and table[0, 98] > 0.8 > table[2, 98] > table[2, 97]
+    # Made-up texts; those with an id are scored, the others learned from.
+    texts = [(None, t) for t, n in (("ab", 90), ("ac", 2), ("x", 50), (None, 200)) for _ in range(n)]
+    docs = spark.createDataFrame([*texts, (1, "ab"), (2, "ax"), (3, None)], "doc_id int, text string")
+    score = {r.doc_id: r.score for r in language_scores(docs, F.col("doc_id").isNotNull()).collect()}
+    assert score[3] > score[1] > score[2]
+
+
+def test_contexts_are_learned_however_large_the_corpus(spark):
+    # Made-up texts: 3 MB in which "w" is common and "k" is not, and 30 times a "k" after letters found nowhere else.
+    common = spark.range(30).select(F.lit(None).cast("int").alias("doc_id"),
+                                    F.repeat(F.lit("now we know how low wind blew "), 3400).alias("text"))
+    rare = spark.createDataFrame([(None, "zqxjvk")] * 30 + [(1, "zqxjvk"), (2, "zqxjvw")], common.schema)
+    scores = language_scores(common.unionByName(rare), F.col("doc_id").isNotNull()).where("doc_id is not null")
+    score = {r.doc_id: r.score for r in scores.collect()}
+    assert score[1] > score[2] + 1
+
+
+def test_joined_predictions_equal_those_sent_to_every_task(spark, monkeypatch):
+    docs, held = documents(spark), F.coalesce(F.col("doc_id") > 8, F.lit(False))
+    sent = sorted(r.score for r in language_scores(docs, held).collect())
+    monkeypatch.setattr("lakefold.llm.language_model.FREQUENT", 50)
+    assert np.allclose(sent, sorted(r.score for r in language_scores(docs, held).collect()), rtol=1e-5)
 
 
 def test_language_scores_of_odd_rows(spark):
