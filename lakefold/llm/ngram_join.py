@@ -211,7 +211,8 @@ def _verify(width: int, percent: int):
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5,
                     percent: int = 80, carry: bool = False) -> DataFrame:
-    """One row per input row: `doc_id, n_shingles, component_id`, and with `carry` the `row_key` of the input row.
+    """One row per input row: `doc_id, n_shingles, component_id`, and with `carry` the `row_key` of the input row and the
+    `family` it is in, a number that rows without an id have too, and only texts without words lack.
 
     Two documents are linked when their sets of `width`-word shingles share at least `percent` % of their union. Words
     are split at ASCII white space, A-Z in lower case; a text with fewer words is one shingle. `component_id` is the
@@ -261,12 +262,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     nodes = sets.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("least"))
     named = stage(nodes.join(joined, "node"), "near-groups")
     smallest = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = named.join(smallest, "component").select("node", "component_id").unionByName(
-        nodes.join(joined, "node", "left_anti").where("node is not null").select("node", F.col("least").alias("component_id")))
+    named = named.join(smallest, "component").select(
+        "node", "component_id", F.col("component").alias("family")).unionByName(
+        nodes.join(joined, "node", "left_anti").where("node is not null")
+        .select("node", F.col("least").alias("component_id"), F.col("node").alias("family")))
     return (sets.join(named, "node", "left")
             .select("doc_id", F.col("n").alias("n_shingles"),
                     F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
-                    *(["row_key"] if carry else [])))
+                    *(["row_key", "family"] if carry else [])))
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -275,15 +278,26 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each_family(docs: DataFrame) -> DataFrame:
-    """The rows of `docs` that stay when each near-duplicate group is left with its smallest id, with all columns.
+    """One row of `docs` for each near-duplicate group, with all columns: that with the smallest id, and of several
+    with this id the one whose `row_key` is smallest. Rows without an id come last.
 
-    Texts without words are no duplicates and stay. A group without any id keeps all its rows, and rows that repeat
-    the smallest id with an equal text all stay.
+    Texts without words are no duplicates and stay.
     """
-    families = near_duplicates(docs, carry=True)
-    gone = stage(families.where("doc_id <> component_id or (doc_id is null and component_id is not null)")
-                 .select(F.col("row_key").alias("_gone")).distinct(), "near-copies")
-    return docs.join(gone, F.xxhash64(docs["doc_id"], docs["text"]) == gone["_gone"], "left_anti")
+    families = stage(near_duplicates(docs, carry=True).where("family is not null")
+                     .select("family", "row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key").alias("turn")),
+                     "near-families")
+    first = (families.groupBy("family").agg(F.min("turn").alias("first"), F.count(F.lit(1)).alias("rows"))
+             .where("rows > 1").select("family", F.col("first.row_key").alias("first")))
+    # Rows that go, and those that stay but are there several times.
+    stays = (F.col("row_key") == F.col("first")).alias("_stays")
+    copies = stage(families.join(first, "family").groupBy(F.col("row_key").alias("_key"), stays).count()
+                   .where("not _stays or count > 1").drop("count"), "near-copies")
+    key = F.xxhash64(docs["doc_id"], docs["text"])
+    kept = docs.join(copies, key == copies["_key"], "left_anti")
+    repeated = copies.where("_stays")
+    if repeated.head(1):
+        kept = kept.unionByName(docs.join(repeated, key == repeated["_key"]).dropDuplicates(["_key"]).select(*docs.columns))
+    return kept
 
 
 def document_families(spark: SparkSession, corpus: str) -> DataFrame:

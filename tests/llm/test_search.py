@@ -74,6 +74,16 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(documents(spark).limit(0)).count() == 0
 
 
+def test_one_row_of_each_family_stays(spark):
+    other = PROSE + " and more"
+    families = [[(None, PROSE), (None, other)], [(20, "a " + PROSE[::-1]), (20, "a " + PROSE[::-1] + " end")],
+                [(30, PROSE.upper()[::3])] * 3]
+    for rows in families:
+        docs = documents(spark, rows)
+        kept = one_of_each_family(docs)
+        assert kept.columns == docs.columns and [r.doc_id for r in kept.collect()] == [rows[0][0]]
+
+
 def test_benchmark_items_in_long_documents(spark):
     items = [(1, PROSE), (2, "five words are just enough"), (3, "two words"), (4, None), (5, ""), (None, "a b c d e f g"),
              (6, " ".join(f"t{i}" for i in range(200)))]
