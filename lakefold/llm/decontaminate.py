@@ -5,6 +5,8 @@ therefore partitioned by size, and each partition is searched for in windows of
 stands, one window holds all of it and has a quarter of its own n-grams or more from it. A window and an item that
 agree in any of their minima are a candidate, and the share of the item's n-grams that the document holds is then
 counted exactly.
+
+An item with fewer words than an n-gram is looked for as a run of just its own words.
 """
 
 from __future__ import annotations
@@ -34,19 +36,27 @@ def sketch(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.stack([np.minimum.reduceat(mixed(grams ^ s), bounds) for s in SEEDS], axis=1)
 
 
-def item_grams(texts: pa.Array, width: int) -> Words:
-    """Word n-grams without regard to case and punctuation, which often change when a passage is copied."""
-    return shingles(words(pc.utf8_lower(texts), MARKS), width)
+def item_words(texts: pa.Array) -> Words:
+    """Words without regard to case and punctuation, which often change when a passage is copied."""
+    return words(pc.utf8_lower(texts), MARKS)
 
 
 def index_items(texts: list[str | None], width: int) -> dict:
     """The n-gram sets of benchmark items and their sketches by size, as plain arrays that can be broadcast.
 
     Class c of `classes` holds items of more than 2^(c-1), up to 2^c n-grams. `lowest` has the n-grams that are a
-    minimum of some item: a window without any of them agrees with no item.
+    minimum of some item: a window without any of them agrees with no item. `short` has, by number of words, the items
+    with fewer than `width`: the hash of all their words, sorted, and the item of each.
     """
-    grams, first = item_grams(pa.array(texts, pa.large_string()), width)
-    sets = [np.unique(grams[a:b]) for a, b in zip(first, first[1:])]
+    found = item_words(pa.array(texts, pa.large_string()))
+    grams, first = shingles(found, width)
+    count = np.diff(found.first)
+    short = {}
+    for n in np.unique(count[(count > 0) & (count < width)]).tolist():
+        members = np.flatnonzero(count == n)
+        members = members[np.argsort(grams[first[members]], kind="stable")]
+        short[n] = grams[first[members]], members
+    sets = [np.unique(grams[a:b]) if n >= width else grams[:0] for a, b, n in zip(first, first[1:], count)]
     by_size: dict[int, list[int]] = {}
     for i, own in enumerate(sets):
         if len(own):
@@ -57,7 +67,18 @@ def index_items(texts: list[str | None], width: int) -> dict:
         sketches = sketch(flat, np.cumsum([0, *(len(sets[i]) for i in members[:-1])]))
         classes[c] = np.array(members), sketches
         lowest += [flat[np.isin(mixed(flat ^ s), sketches[:, k])] for k, s in enumerate(SEEDS)]
-    return {"sets": sets, "classes": classes, "lowest": np.unique(np.concatenate(lowest))}
+    return {"sets": sets, "classes": classes, "lowest": np.unique(np.concatenate(lowest)), "short": short}
+
+
+def short_items_inside(short: dict, found: Words) -> Iterator[tuple[int, int, float]]:
+    """Texts that hold all words of a short item in a row, the item, and the share 1."""
+    for n, (hashes, members) in short.items():
+        grams, first = shingles(found, n)
+        at = np.flatnonzero(np.isin(grams, hashes))
+        text = np.searchsorted(first, at, side="right") - 1
+        for t, gram in sorted(set(zip(text.tolist(), grams[at].tolist()))):
+            low, high = (np.searchsorted(hashes, np.uint64(gram), side=side) for side in ("left", "right"))
+            yield from ((t, i, 1.0) for i in members[low:high].tolist())
 
 
 def items_inside(index: dict, grams: np.ndarray, least: float) -> Iterator[tuple[int, float]]:
@@ -79,12 +100,15 @@ def items_inside(index: dict, grams: np.ndarray, least: float) -> Iterator[tuple
 def _search(items, width: int, least: float):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text")):
-            grams, first = item_grams(batch["text"], width)
+            own = item_words(batch["text"])
+            found = list(short_items_inside(items.value["short"], own))
             lowest = items.value["lowest"]
-            near = lowest[np.minimum(np.searchsorted(lowest, grams), len(lowest) - 1)] == grams
-            texts = np.unique(np.searchsorted(first, np.flatnonzero(near), side="right") - 1)
-            found = [(t, i, share) for t in texts.tolist()
-                     for i, share in items_inside(items.value, grams[first[t]:first[t + 1]], least)]
+            if len(lowest):
+                grams, first = shingles(own, width)
+                near = lowest[np.minimum(np.searchsorted(lowest, grams), len(lowest) - 1)] == grams
+                texts = np.unique(np.searchsorted(first, np.flatnonzero(near), side="right") - 1)
+                found += [(t, i, share) for t in texts.tolist()
+                          for i, share in items_inside(items.value, grams[first[t]:first[t + 1]], least)]
             at, item, share = zip(*found) if found else ((), (), ())
             at = pa.array(at, pa.int64())
             yield pa.record_batch({"doc_id": batch["doc_id"].take(at), "row_key": batch["row_key"].take(at),
@@ -96,8 +120,8 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
                     item_id: str = "item_id", item_text: str = "text", width: int = 5, least: float = 0.8) -> DataFrame:
     """`doc_id, item_id, containment, row_key`: documents that hold at least `least` of an item's `width`-word shingles.
 
-    Words are runs of letters and digits in lower case; an item with fewer words is one shingle, which only equally
-    short texts hold. Null texts and those without words hold nothing and are held by nothing. Repeated rows
+    Words are runs of letters and digits in lower case; an item with fewer words is held by texts that have all of them
+    in a row. Null texts and those without words hold nothing and are held by nothing. Repeated rows
     give repeated results, null ids are kept. An empty table on either side gives no rows. Other columns are not read.
     """
     spark = docs.sparkSession
@@ -112,7 +136,7 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
     for p in range(passes):
         here = items.where(part == p).collect()
         index = index_items([r["text"] for r in here], width)
-        if not len(index["lowest"]):
+        if not len(index["lowest"]) and not index["short"]:
             continue
         names = spark.createDataFrame([(i, r["item_id"]) for i, r in enumerate(here)],
                                       f"item int, item_id {dict(items.dtypes)['item_id']}")

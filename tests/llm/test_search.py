@@ -97,3 +97,12 @@ def test_benchmark_items_in_long_documents(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, _ in rows} - {5, 3, 8, 9, 50, 51, 54}
     assert contained_items(documents(spark), benchmark.limit(0)).count() == 0
     assert contained_items(documents(spark).limit(0), benchmark).count() == 0
+
+
+def test_short_benchmark_items_in_longer_documents(spark):
+    items = [(1, "Forty-two"), (2, "Paris"), (3, "forty two"), (4, "the river Seine flows")]
+    rows = [(1, "the answer to everything is forty two, they say"), (2, "two and forty are other words in this text"),
+            (3, "PARIS"), (4, "in paris the river Seine flows west"), (5, "the river Seine"), (6, None)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    got = sorted((r.doc_id, r.item_id, r.containment) for r in contained_items(documents(spark, rows), benchmark).collect())
+    assert got == [(1, 1, 1), (1, 3, 1), (3, 2, 1), (4, 2, 1), (4, 4, 1)]
