@@ -1,12 +1,15 @@
 """Shards of equal row counts that keep linked documents together, by balanced label propagation.
 
 A label is a shard. In every round each linked document looks at the shards of the documents it is linked to and asks
-to move to the most frequent one; a shard takes in as many as its quota still allows. Documents without links can go
+to move to the most frequent one; a shard takes in as many as its quota still allows and as leave it in the same round,
+so full shards swap documents. Documents without links can go
 anywhere, so they are placed last and fill every shard to its exact quota.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,8 +17,6 @@ from lakefold.llm.numbering import crc32, number_within
 from lakefold.sinks.staging import stage
 from lakefold.sources.lake import read_table
 
-#: Rounds stop when nothing moves, or after this many.
-ROUNDS = 8
 #: A group larger than this part of a shard's quota is linked in pieces of about that size: it can't fit one shard, and
 #: pieces that leave room fill shards evenly.
 PIECE = 1 / 2
@@ -36,29 +37,73 @@ def text_links(docs: DataFrame, piece_rows: int) -> DataFrame:
     return pieces.join(firsts, ["text_key", "piece"]).select("row", "towards", "size")
 
 
-def propagate(labels: DataFrame, links: DataFrame, quota: int, rounds: int = ROUNDS) -> DataFrame:
+def admitted(asks: dict[tuple[int, int], int], free: dict[int, int]) -> Counter:
+    """How many of the rows that ask to move from one shard to another can do so in one round, by pair of shards.
+
+    Rows whose wishes form a circle of shards swap places. A shard without further circles takes in what it has room
+    for, which makes room where those rows come from. What is left could only move to full shards.
+    """
+    wishes, free, moves = defaultdict(dict), free.copy(), Counter()
+    for (here, there), n in asks.items():
+        wishes[here][there] = n
+    open_shards, path = dict.fromkeys(shard for pair in asks for shard in pair), []
+    while open_shards:
+        path = path or [next(iter(open_shards))]
+        here = path[-1]
+        if not wishes[here]:
+            path.pop()
+            del open_shards[here]
+            for source in open_shards:
+                n = min(wishes[source].pop(here, 0), max(free[here], 0))
+                if n:
+                    moves[source, here] += n
+                    free[here] -= n
+                    free[source] += n
+            continue
+        there = next(iter(wishes[here]))
+        if there not in path:
+            path.append(there)
+            continue
+        circle = path[path.index(there):]
+        pairs = list(zip(circle, circle[1:] + [there]))
+        n = min(wishes[a][b] for a, b in pairs)
+        for a, b in pairs:
+            moves[a, b] += n
+            wishes[a][b] -= n
+            if not wishes[a][b]:
+                del wishes[a][b]
+        path = path[:path.index(there) + 1]
+    return moves
+
+
+def propagate(labels: DataFrame, links: DataFrame, quota: int) -> DataFrame:
     """Move rows towards the shards of the rows they are linked to; no shard takes in rows beyond `quota`.
 
     `labels` has one `(row, shard)` for every linked row, `links` has `(row, towards)`. A link pulls only `row`; give
-    it in both directions to pull both. Ties between shards go to the smaller number.
+    it in both directions to pull both. Ties between shards go to the smaller number. It ends when no row can move, or
+    when a round has left no fewer rows that want to.
     """
-    for _ in range(rounds):
+    spark, before = labels.sparkSession, None
+    while True:
         votes = (links.join(labels.select(F.col("row").alias("towards"), F.col("shard").alias("to")), "towards")
                  .groupBy("row", "to").count())
         best = votes.groupBy("row").agg(F.max(F.struct("count", -F.col("to"))).alias("best"))
         own = labels.join(votes.select("row", F.col("to").alias("shard"), F.col("count").alias("here")),
                           ["row", "shard"], "left")
         asks = stage(own.join(best, "row").where(F.col("best")["count"] > F.coalesce("here", F.lit(0)))
-                     .select("row", (-F.col("best")["col2"]).alias("to")), "shard-moves")
-        free = labels.groupBy(F.col("shard").alias("to")).agg((F.lit(quota) - F.count(F.lit(1))).alias("free"))
-        moves = (number_within(asks, ["to"], "row", "turn").join(F.broadcast(free), "to", "left")
-                 .where(F.col("turn") < F.coalesce("free", F.lit(quota))).select("row", "to"))
-        moved = stage(labels.join(moves, "row", "left").select("row", F.coalesce("to", "shard").alias("shard"),
-                                                              F.col("to").isNotNull().alias("moved")), "shard-labels")
-        labels = moved.drop("moved")
-        if not moved.where("moved").head(1):
-            break
-    return labels
+                     .select("row", "shard", (-F.col("best")["col2"]).alias("to")), "shard-moves")
+        wanted = {(r["shard"], r["to"]): r["count"] for r in asks.groupBy("shard", "to").count().collect()}
+        free = dict.fromkeys((shard for pair in wanted for shard in pair), quota)
+        free |= {r["shard"]: quota - r["count"] for r in labels.groupBy("shard").count().collect()}
+        room = admitted(wanted, free)
+        if not room or before is not None and sum(wanted.values()) >= before:
+            return labels
+        before = sum(wanted.values())
+        rooms = spark.createDataFrame([(*pair, n) for pair, n in room.items()], "shard int, to int, room long")
+        moves = (number_within(asks, ["shard", "to"], "row", "turn").join(F.broadcast(rooms), ["shard", "to"])
+                 .where("turn < room").select("row", "to"))
+        labels = stage(labels.join(moves, "row", "left").select("row", F.coalesce("to", "shard").alias("shard")),
+                       "shard-labels")
 
 
 def balanced_shards(docs: DataFrame, shards: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

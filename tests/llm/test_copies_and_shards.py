@@ -1,7 +1,7 @@
 import re
 from collections import Counter, defaultdict
 
-from lakefold.llm.balanced_shards import balanced_shards, document_shards
+from lakefold.llm.balanced_shards import admitted, balanced_shards, document_shards
 from lakefold.llm.exact_dedup import DOCUMENT_COPIES_SQL, document_copies, exact_duplicates, without_copies
 from tests.conftest import data_dir
 from tests.llm.odd_rows import ODD, documents
@@ -58,6 +58,21 @@ def test_a_group_larger_than_shards_is_spread(spark):
     assert len({r.shard for r in got if r.doc_id % 3 == 0}) <= 8
 
 
+def test_full_shards_swap_rows():
+    assert admitted({(0, 1): 5, (1, 2): 3, (2, 0): 4}, {0: 0, 1: 0, 2: 0}) == {(0, 1): 3, (1, 2): 3, (2, 0): 3}
+    assert admitted({(0, 1): 5, (1, 2): 3}, {0: 0, 1: 0, 2: 2}) == {(0, 1): 2, (1, 2): 2}
+    assert admitted({(0, 1): 5}, {0: 0, 1: -1}) == {}
+
+
+def test_copies_stay_together_where_all_rows_have_some(spark):
+    got = balanced_shards(documents(spark, [(i, f"text {i // 5}") for i in range(2000)]), 10).collect()
+    _laws_hold(got, 10)
+    groups = defaultdict(set)
+    for r in got:
+        groups[r.doc_id // 5].add(r.shard)
+    assert sum(len(g) == 1 for g in groups.values()) >= 0.95 * len(groups)
+
+
 def test_shards_of_odd_rows(spark):
     got = balanced_shards(documents(spark), 4).collect()
     _laws_hold(got, 4)
