@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from lakefold.llm.textbytes import byte_column, counts, words
+from lakefold.llm.textbytes import by_slices, byte_column, counts, words
+from lakefold.sinks.staging import stage
 from lakefold.sources.lake import read_table
 
 #: How far class covariances are moved to the common one, and then to a multiple of the identity.
@@ -48,6 +49,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     new[1:] = (value[1:] != value[:-1]) | (text[1:] != text[:-1])
     repeats = n - np.bincount(text[new], minlength=len(n))
     next_to_equal = np.append(found.hashes[1:] == found.hashes[:-1], False) if len(value) else new
+    next_to_equal[found.first[1:][n > 0] - 1] = False  # the last word of a text has none after it
     rate = [counts(table[data], bounds) for table in (UPPER, DIGIT, STOPS, SYMBOLS, SHOUTS, LINES)]
     rate += [repeats, counts(next_to_equal, found.first)]
     columns = [np.log1p(n), np.log((np.diff(bounds) + 1) / (n + 1)), *(np.log(0.01 + r / (n + 1)) for r in rate)]
@@ -57,10 +59,14 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
 @F.arrow_udf(ArrayType(DoubleType()))
 def statistics(texts: pa.Array) -> pa.Array:
     """`text_statistics` as a column."""
-    table = text_statistics(texts)
+    table = by_slices(texts, text_statistics)
     return pa.FixedSizeListArray.from_arrays(pa.array(table.ravel()), table.shape[1]).cast(pa.list_(pa.float64()))
 
 
+def _table(statistics: pa.Array) -> np.ndarray:
+    return statistics.flatten().to_numpy(zero_copy_only=False).reshape(len(statistics), STATISTICS)
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """Per class (bad, good): mean, inverse of the covariance's Cholesky factor, and log of share over determinant.
@@ -87,9 +93,18 @@ class QualityModel:
 
         @F.arrow_udf("double")
         def scored(texts: pa.Array) -> pa.Array:
-            return pa.array(model.score(text_statistics(texts)))
+            return pa.array(model.score(by_slices(texts, text_statistics)))
         return scored(text)
 
+    def of_statistics(self, table: Column) -> Column:
+        """The score of a column that `statistics` made."""
+        model = self
+
+        @F.arrow_udf("double")
+        def scored(rows: pa.Array) -> pa.Array:
+            return pa.array(model.score(_table(rows)))
+        return scored(table)
+
 
 def _calibrated(binned: list, steps: int = 50) -> tuple[float, float]:
     """Slope and shift of a logistic curve over (difference, label, count), by Newton's method.
@@ -113,13 +128,20 @@ def _calibrated(binned: list, steps: int = 50) -> tuple[float, float]:
 
 
 def train_quality(labelled: DataFrame, text: str = "text", label: str = "quality") -> QualityModel:
-    """Fit the discriminant to rows labelled 1 (good) or 0 (bad). All rows count; only sums reach the driver.
+    """Fit the discriminant to texts labelled 1 (good) or 0 (bad), as `fit_quality` does."""
+    known = labelled.where(F.col(label).isin(0, 1))
+    return fit_quality(stage(known.select(statistics(F.col(text)).alias("x"), F.col(label).alias("y")), "quality-rows"))
+
+
+def fit_quality(labelled: DataFrame) -> QualityModel:
+    """Fit the discriminant to `x`, the statistics of texts, and `y`, 1 (good) or 0 (bad). All rows count; only sums
+    reach the driver. The rows are read twice, so they should be a stored table.
 
     Rows with another label or none are left out. A class without rows gets the mean and covariance of all, so its
     scores say nothing; without any rows every text scores one half.
     """
     d = STATISTICS
-    rows = labelled.where(F.col(label).isin(0, 1)).select(statistics(F.col(text)).alias("x"), F.col(label).alias("y"))
+    rows = labelled.where(F.col("y").isin(0, 1)).select("x", "y")
     x = [F.col("x")[i] for i in range(d)]
     sums = rows.groupBy("y").agg(F.count(F.lit(1)), *map(F.sum, x), *(F.sum(a * b) for i, a in enumerate(x)
                                                                       for b in x[:i + 1])).collect()
@@ -151,7 +173,7 @@ def train_quality(labelled: DataFrame, text: str = "text", label: str = "quality
 
     @F.arrow_udf("double")
     def difference(table: pa.Array) -> pa.Array:
-        return pa.array(np.round(np.clip(model.difference(np.stack(table.to_numpy(zero_copy_only=False))), -60, 60)))
+        return pa.array(np.round(np.clip(model.difference(_table(table)), -60, 60)))
 
     binned = rows.groupBy(difference("x").alias("d"), "y").count().collect()
     return QualityModel(mean, whiten, constant, *_calibrated([tuple(r) for r in binned]))
@@ -162,23 +184,34 @@ def held_out(doc_id: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
-def training_rows(docs: DataFrame, labels: DataFrame, label: str, folds: int, fold: int) -> DataFrame:
-    """`text` and `label` of the labelled documents outside the held-out fold. Of several labels of a document the
-    smallest counts."""
-    chosen = (labels.where(F.col(label).isNotNull() & ~held_out(F.col("doc_id"), folds, fold))
-              .groupBy("doc_id").agg(F.min(label).alias(label)))
-    return docs.select("doc_id", "text").join(chosen, "doc_id").select("text", label)
+def training_labels(labels: DataFrame, label: str, folds: int, fold: int) -> DataFrame:
+    """`doc_id` and `y`, the label, of the labelled documents outside the held-out fold. Of several labels of a document
+    the smallest counts; rows without a label or an id are left out."""
+    known = F.col(label).isNotNull() & F.col("doc_id").isNotNull()
+    return (labels.where(known & ~held_out(F.col("doc_id"), folds, fold))
+            .groupBy("doc_id").agg(F.min(label).alias("y")))
+
+
+def model_of(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """The model of documents, given as `doc_id` and `x`, the statistics of the text, without the fold kept for
+    measuring it. Labels meet the statistics, not the texts, so no text is shuffled."""
+    return fit_quality(stage(docs.join(training_labels(labels, "quality", 4, 2), "doc_id").select("x", "y"), "quality-rows"))
 
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """The model of `docs` and their labels, without the fold kept for measuring it."""
-    return train_quality(training_rows(docs, labels, "quality", 4, 2))
+    """`model_of` documents with their texts."""
+    return model_of(docs.select("doc_id", statistics(F.col("text")).alias("x")), labels)
 
 
 def document_quality(spark: SparkSession, corpus: str) -> DataFrame:
-    """Score every document for quality, from 0 to 1, and mark those at or above the threshold."""
-    docs = read_table(spark, corpus, "documents")
-    model = quality_model(docs, read_table(spark, corpus, "labels"))
+    """Score every document for quality, from 0 to 1, and mark those at or above the threshold.
+
+    The statistics of each text are computed once and stored. A null text counts as empty; a null id is never held out
+    and never learned from; repeated rows are scored each; an empty table gives an empty result.
+    """
+    docs = stage(read_table(spark, corpus, "documents").select("doc_id", statistics(F.col("text")).alias("x")),
+                 "text-statistics")
+    model = model_of(docs, read_table(spark, corpus, "labels"))
     return (docs.select("doc_id", held_out(F.col("doc_id"), 4, 2).alias("held_out"),
-                        model.column(F.col("text")).alias("score"))
+                        model.of_statistics(F.col("x")).alias("score"))
             .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int")))

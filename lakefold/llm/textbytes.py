@@ -5,7 +5,7 @@ A word is a run of bytes other than ASCII white space, with A-Z in lower case. W
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 from typing import NamedTuple
 
@@ -44,6 +44,12 @@ def slices(batch: pa.RecordBatch, column: str, most: int = 8 << 20) -> Iterator[
         begin = end
 
 
+def by_slices(texts: pa.Array, rows_of: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
+    """`rows_of` over the texts, a few megabytes at a time, so that memory doesn't grow with the batch."""
+    parts = [rows_of(part["text"]) for part in slices(pa.record_batch({"text": texts}), "text")]
+    return np.concatenate(parts) if parts else rows_of(texts)
+
+
 def byte_column(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, and where each begins (and the last ends). Null counts as empty."""
     texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts

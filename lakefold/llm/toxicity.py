@@ -19,8 +19,8 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakefold.llm.quality import SHOUTS, SYMBOLS, THRESHOLD, UPPER, held_out, training_rows
-from lakefold.llm.textbytes import LOWER, MARKS, byte_column, counts, slices, words
+from lakefold.llm.quality import SHOUTS, SYMBOLS, THRESHOLD, UPPER, held_out, training_labels
+from lakefold.llm.textbytes import LOWER, MARKS, by_slices, byte_column, counts, slices, words
 from lakefold.sinks.staging import stage
 from lakefold.sources.lake import read_table
 
@@ -41,14 +41,14 @@ LOOKALIKE = LOWER.copy()
 LOOKALIKE[list(b"013457@$!")] = list(b"oieastasi")
 INSIDE_MARKS = MARKS & (LOOKALIKE == LOWER)
 
-#: Most labelled rows that the trees are trained on; beyond it a random part of about that size is taken. The trees
-#: have few leaves and a dozen features, so more rows would not change them much.
+#: About the most labelled documents that are learned from; beyond it a random part of about that size is taken. The
+#: trees have few leaves and a dozen features, so more rows would not change them much.
 TRAINING_ROWS = 200_000
-
-
 #: A word is learned as an insult when at least this many toxic texts have it and they are at least this share of all
-#: that do. The strongest words up to the number given are taken, which bounds what is sent to every task.
-LEARNED_TEXTS, LEARNED_SHARE, LEARNED_WORDS = 4, 0.7, 20_000
+#: that do. The bound on labelled documents also bounds these words, which are sent to every task as hashes.
+LEARNED_TEXTS, LEARNED_SHARE = 4, 0.7
+#: Steps between 0 and 1 to which scores of the trees are rounded before the calibration is fitted to their counts.
+SCORE_STEPS = 1000
 
 
 def _names(listed: list[str] | tuple[str, ...]) -> np.ndarray:
@@ -77,8 +77,7 @@ def learned_insults(labelled: DataFrame) -> np.ndarray:
     """Hashes of words that occur almost only in toxic texts. `labelled` has `text` and `y` (1 for toxic)."""
     words_in = labelled.mapInArrow(_word_texts, "word long, texts long, toxic long").groupBy("word").agg(
         F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-    strong = (words_in.where((F.col("toxic") >= LEARNED_TEXTS) & (F.col("toxic") >= LEARNED_SHARE * F.col("texts")))
-              .orderBy(F.desc(F.col("toxic") / (F.col("texts") + 1)), "word").limit(LEARNED_WORDS))
+    strong = words_in.where((F.col("toxic") >= LEARNED_TEXTS) & (F.col("toxic") >= LEARNED_SHARE * F.col("texts")))
     return np.sort(np.array([r["word"] for r in strong.select("word").collect()], np.int64).view(np.uint64))
 
 
@@ -112,7 +111,7 @@ def features(text: Column, learned: np.ndarray) -> Column:
     """`toxic_features` of a text column, as an array."""
     @F.arrow_udf("array<double>")
     def made(texts: pa.Array) -> pa.Array:
-        table = toxic_features(texts, learned)
+        table = by_slices(texts, lambda part: toxic_features(part, learned))
         return pa.FixedSizeListArray.from_arrays(pa.array(table.ravel()), table.shape[1]).cast(pa.list_(pa.float64()))
     return made(text)
 
@@ -130,12 +129,14 @@ class ToxicityModel:
         """`docs` with `score`, 0 to 1, in place of the text."""
         if self.trees is None:
             return docs.withColumn("score", F.lit(self.share)).drop(text)
-        rows = docs.withColumn("features", array_to_vector(features(F.col(text), self.learned))).drop(text)
+        # The caller's columns travel in one struct, so that none clashes with those that the models add.
+        kept = [c for c in docs.columns if c not in (text, "score")]
+        rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept], F.lit(0).alias("score")).alias("row"),
+                           array_to_vector(features(F.col(text), self.learned)).alias("features"))
         raw = self.trees.transform(rows).withColumn("raw", vector_to_array("probability")[1])
         # The calibration is a step function; a trace of the raw score keeps the order within a step.
-        return (self.calibration.transform(raw)
-                .withColumn("score", 0.999 * F.col("calibrated") + 0.001 * F.col("raw"))
-                .drop("features", "rawPrediction", "probability", "prediction", "raw", "calibrated"))
+        return self.calibration.transform(raw).select(
+            *[F.col(f"row.`{c}`") for c in kept], (0.999 * F.col("calibrated") + 0.001 * F.col("raw")).alias("score"))
 
 
 def train_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic") -> ToxicityModel:
@@ -159,18 +160,33 @@ def train_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic"
     chosen = F.pmod("turn", F.lit(1 << 20)) < int(min(1.0, TRAINING_ROWS / n) * (1 << 20))
     trees = GBTClassifier(labelCol="y", maxIter=25, maxDepth=4, stepSize=0.2, seed=7, minInstancesPerNode=5).fit(
         used.where(~F.col("late") & chosen))
-    raw = trees.transform(used.where("late")).select(vector_to_array("probability")[1].alias("raw"),
-                                                     F.col("y").cast("double").alias("y"))
+    raw = F.round(vector_to_array("probability")[1] * SCORE_STEPS) / SCORE_STEPS
+    binned = (trees.transform(used.where("late")).groupBy(raw.alias("raw"), F.col("y").cast("double").alias("y"))
+              .agg(F.count(F.lit(1)).cast("double").alias("rows")))
     # One row of each label at the ends keeps the curve defined where the calibration rows are few.
-    ends = rows.sparkSession.createDataFrame([(0.0, 0.0), (1.0, 1.0)], "raw double, y double")
-    curve = IsotonicRegression(featuresCol="raw", labelCol="y", predictionCol="calibrated").fit(raw.unionByName(ends))
+    ends = rows.sparkSession.createDataFrame([(0.0, 0.0, 1.0), (1.0, 1.0, 1.0)], "raw double, y double, rows double")
+    curve = IsotonicRegression(featuresCol="raw", labelCol="y", weightCol="rows", predictionCol="calibrated").fit(
+        binned.unionByName(ends))
     return ToxicityModel(learned, share, trees, curve)
 
 
+def training_rows(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> DataFrame:
+    """`text` and `toxic` of about `most` labelled documents at random (all, if fewer) outside the held-out fold. As
+    their number is bounded, the labels go to every task and no text is shuffled to meet them."""
+    known = stage(training_labels(labels.where(F.col("toxic").isin(0, 1)), "toxic", 3, 1), "toxic-labels")
+    taken = int(min(1.0, most / max(known.count(), 1)) * (1 << 30))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < taken)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("y").alias("toxic"))
+
+
 def document_toxicity(spark: SparkSession, corpus: str) -> DataFrame:
-    """Score every document for toxicity, from 0 to 1, and mark those at or above the threshold."""
+    """Score every document for toxicity, from 0 to 1, and mark those at or above the threshold.
+
+    A null text counts as empty; a null id is never held out and never learned from; repeated rows are scored each; an
+    empty table gives an empty result.
+    """
     docs = read_table(spark, corpus, "documents")
-    model = train_toxicity(training_rows(docs, read_table(spark, corpus, "labels"), "toxic", 3, 1))
+    model = train_toxicity(training_rows(docs, read_table(spark, corpus, "labels")))
     return (model.scored(docs.select("doc_id", "text"))
             .select("doc_id", held_out(F.col("doc_id"), 3, 1).alias("held_out"), "score",
                     (F.col("score") >= THRESHOLD).cast("int").alias("predicted")))

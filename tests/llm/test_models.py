@@ -6,8 +6,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from lakefold.llm import textbytes
 from lakefold.llm.language_model import document_likelihood, language_scores, sample
-from lakefold.llm.quality import document_quality, train_quality
+from lakefold.llm.quality import document_quality, fit_quality, text_statistics, train_quality
+from lakefold.llm.textbytes import by_slices
 from lakefold.llm.toxicity import document_toxicity, toxic_features, train_toxicity
 from lakefold.sources.lake import read_table
 from tests.conftest import data_dir
@@ -98,3 +100,53 @@ def test_unseen_documents_are_likelier_than_by_single_words(spark):
     rows = document_likelihood(spark, data_dir("sf0.1")).where("held_out").select("doc_id", "score", "base_score").collect()
     assert all(zlib.crc32(str(r.doc_id).encode()) % 5 == 1 for r in rows)
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
+
+
+def _plain_statistics(text):
+    text = text or ""
+    ws = [w for w in "".join(c.lower() if c.isascii() else c for c in text).replace("\x0b", " ").split()]
+    n, size = len(ws), len(text.encode())
+    among = lambda signs: sum(text.count(c) for c in signs)
+    rates = [among("ABCDEFGHIJKLMNOPQRSTUVWXYZ"), among("0123456789"), among(".,;:"), among("#$%&*+/<=>@[]\\^_{|}~"),
+             among("!?"), among("\n"), n - len(set(ws)), sum(a == b for a, b in zip(ws, ws[1:]))]
+    return [np.log1p(n), np.log((size + 1) / (n + 1)), *(np.log(0.01 + r / (n + 1)) for r in rates)]
+
+
+def test_text_statistics_equal_plain_counts(monkeypatch):
+    texts = [t for _, t in ODD] + ["Buy NOW!! now now, 100% <b>free</b>\nfree free"]
+    want = np.array([_plain_statistics(t) for t in texts])
+    assert np.allclose(by_slices(pa.array(texts), text_statistics), want)
+    # Slices of a single text each give the same rows.
+    monkeypatch.setattr(textbytes.slices, "__defaults__", (1,))
+    assert np.allclose(by_slices(pa.array(texts), text_statistics), want)
+
+
+def test_quality_difference_equals_gaussian_log_densities(spark):
+    noise = np.random.default_rng(3)
+    table = {y: noise.normal(y, 1 + y, (400, 10)) @ noise.normal(0, 1, (10, 10)) for y in (0, 1)}
+    rows = [(x.tolist(), y) for y in (0, 1) for x in table[y]]
+    model = fit_quality(spark.createDataFrame(rows, "x array<double>, y int"))
+    every = np.concatenate([table[0], table[1]])
+    common = sum(len(t) * np.cov(t.T, bias=True) for t in table.values()) / len(every)
+    scale = every.std(axis=0)
+    density = []
+    for y in (0, 1):
+        spread = (0.9 * np.cov(table[y].T, bias=True) + 0.1 * common) / np.outer(scale, scale)
+        spread = 0.98 * spread + 0.02 * np.trace(spread) / 10 * np.eye(10)
+        off = (every - table[y].mean(axis=0)) / scale
+        density.append(-0.5 * np.einsum("ij,jk,ik->i", off, np.linalg.inv(spread), off) - 0.5 * np.linalg.slogdet(spread)[1])
+    assert np.allclose(model.difference(every), density[1] - density[0], atol=1e-6)
+
+
+def test_toxicity_keeps_the_callers_columns(spark):
+    labelled = spark.createDataFrame([(t, i % 2) for i in range(60) for t in (f"idiot {i}" if i % 2 else f"kind {i}",)],
+                                     "text string, toxic int")
+    docs = spark.createDataFrame([(1, "an idiot", 5, 6, 7)], "doc_id int, text string, features int, raw int, probability int")
+    row = train_toxicity(labelled).scored(docs).head()
+    assert (row.doc_id, row.features, row.raw, row.probability) == (1, 5, 6, 7) and 0 <= row.score <= 1
+
+
+def test_empty_tables_give_empty_scores(spark, scratch):
+    for name in ("documents", "labels"):
+        read_table(spark, data_dir("sf0.001"), name).limit(0).write.parquet(f"{scratch}/{name}.parquet")
+    assert document_quality(spark, scratch).count() == document_toxicity(spark, scratch).count() == 0
