@@ -137,3 +137,22 @@ SELECT counts.* FROM counts WHERE species IN (SELECT species FROM page)
 
 
 GENOME_PAGE_EXPORT_SQL = _page_export_sql()
+
+CATALOGUE_GENOME_EXPORT_SQL = f"""
+WITH counts AS ({GENOME_EXPORT_SQL}),
+names AS (SELECT DISTINCT database_name, meta_value AS species FROM meta WHERE meta_key = 'species.production_name'),
+chosen AS (SELECT * FROM genome_dataset WHERE dataset_type = 'genebuild' AND dataset_status = 'Submitted'),
+per_genome AS (
+  SELECT database_name, species, sum(CASE WHEN data_type = 'gene' THEN rows ELSE 0 END)::BIGINT AS genes,
+         sum(CASE WHEN data_type = 'transcript' THEN rows ELSE 0 END)::BIGINT AS transcripts,
+         sum(CASE WHEN data_type = 'translation' THEN rows ELSE 0 END)::BIGINT AS translations
+  FROM names JOIN counts USING (species) GROUP BY ALL),
+exported AS (
+  SELECT database_name, species, coalesce(genes, 0) AS genes, coalesce(transcripts, 0) AS transcripts,
+         coalesce(translations, 0) AS translations
+  FROM (SELECT DISTINCT database_name, species FROM chosen) LEFT JOIN per_genome USING (database_name, species))
+SELECT d.dataset_uuid, d.genome_uuid, d.species, d.database_name, d.organism_group_type, d.division, d.dataset_type,
+       CASE WHEN d.dataset_uuid IN (SELECT dataset_uuid FROM chosen) THEN 'Processed' ELSE d.dataset_status END
+         AS dataset_status, e.genes, e.transcripts, e.translations
+FROM genome_dataset d LEFT JOIN exported e USING (database_name, species)
+"""
