@@ -50,6 +50,24 @@ def chase_roots(parents: DataFrame, node: str = "node", parent: str = "parent")
                         (~F.col("done")).alias("cycle"))
 
 
+def ancestors(edges: DataFrame, node: str = "node", parent: str = "parent") -> DataFrame:
+    """All `(node, ancestor)` pairs where the ancestor is reached from the node in one or more steps to a parent.
+
+    A node may have several parents, and a parent need not be a node of its own. Each round joins the paths found so far
+    with each other, so the rounds grow with the logarithm of the longest path. A cycle ends when it adds no new pair; its
+    nodes are their own ancestors. Rows with a null lead nowhere.
+    """
+    known = edges.select(F.col(node).alias("node"), F.col(parent).alias("ancestor")).dropna().distinct()
+    known = stage(known, "ancestors")
+    size = known.count()
+    while True:
+        longer = known.join(known.select(F.col("node").alias("ancestor"), F.col("ancestor").alias("_next")), "ancestor")
+        known = stage(known.unionByName(longer.select("node", F.col("_next").alias("ancestor"))).distinct(), "ancestors")
+        before, size = size, known.count()
+        if size == before:
+            return known.select(F.col("node").alias(node), "ancestor")
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """`(node, component)` for every node on an edge; component is the smallest node id of its component.
 

@@ -37,6 +37,29 @@ def overlap_pairs(ranges: DataFrame, group: Sequence[str], id_col: str, start: s
                         (F.least("ea", "eb") - first + 1).alias("overlap"))
 
 
+def best_overlaps(ranges: DataFrame, others: DataFrame, group: Sequence[str], key: Sequence[str], name: str, start: str,
+                  end: str, bin_size: int = OVERLAP_BIN) -> DataFrame:
+    """For each `key` of `ranges`, the `name` in `others` whose closed range shares the most positions with one of the
+    key's ranges in the same group, the smallest name on a tie: the key, `name` and `overlap`.
+
+    Ranges meet in the bins they touch, as in `overlap_pairs`. Only the best pair of each key is kept while the pairs are
+    made, so they are never stored or shuffled. Keys without any overlap are absent.
+    """
+    group, key = list(group), list(key)
+
+    def binned(df: DataFrame, columns: Sequence[str], tag: str) -> DataFrame:
+        at = lambda c: F.floor(F.col(c) / bin_size).cast("bigint")
+        return df.where(F.col(start) <= F.col(end)).select(
+            *columns, F.col(start).alias(f"_s{tag}"), F.col(end).alias(f"_e{tag}"),
+            F.explode(F.sequence(at(start), at(end))).alias("_bin"))
+
+    own = binned(ranges, dict.fromkeys([*key, *group]), "a")
+    met = own.join(binned(others, [*group, F.col(name).alias("_name")], "b"), [*group, "_bin"])
+    shared = F.least("_ea", "_eb") - F.greatest("_sa", "_sb") + 1
+    return (met.where(shared > 0).groupBy(*key).agg(F.min(F.struct((-shared).alias("less"), "_name")).alias("_best"))
+            .select(*key, F.col("_best._name").alias(name), (-F.col("_best.less")).alias("overlap")))
+
+
 def sweep_groups(ranges: DataFrame, group: Sequence[str], start: str, end: str, max_gap: int,
                  tie_break: Sequence[str] = (), slices: int | None = None) -> DataFrame:
     """Number runs of ranges along each group: sorted by start, a range opens a new run when its start lies

@@ -17,6 +17,7 @@ from lakefold.sources.lake import Lake
 
 DISTINCT_RSD = 0.01       # relative standard deviation of the distinct-count sketch
 QUANTILE_ACCURACY = 10_000  # quantile sketch rank error is at most 1/accuracy of the rows
+TRACKED_LABELS = 10_000   # labels the sketch of frequent items holds; its counts are off by at most 3.5 / that share
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 20240101
 
@@ -75,23 +76,24 @@ def approx_gene_length_quantiles(spark: SparkSession, lake_root: str) -> DataFra
                     F.col("q")[1].cast("bigint").alias("p90"), F.col("q")[2].cast("bigint").alias("p99")))
 
 
-def heavy_hitter_xrefs(spark: SparkSession, lake_root: str, top: int = 20, min_share: float = 0.01) -> DataFrame:
-    """The external reference labels with the most links across the lake (at most `top`, each holding at least
-    `min_share` of all links).
+def heavy_hitter_xrefs(spark: SparkSession, lake_root: str, top: int = 20, min_share: float = 0.015) -> DataFrame:
+    """The external reference labels with the most links across the lake: at most `top`, each with about `min_share` of all
+    links or more.
 
-    Links are first counted per (database, xref id), which collapses the hottest reference to one row per map
-    task, and only those counts are joined to the xref labels; counts are exact.
+    One pass over the links feeds a sketch of frequent items, which tasks build in bounded memory and merge. Its counts
+    are off by less than 0.05 % of all links.
     """
     lake = Lake(spark, lake_root)
-    per_xref = lake.object_xref.groupBy("database_name", "xref_id").agg(F.count(F.lit(1)).alias("n"))
-    labelled = per_xref.join(lake.xref.select("database_name", "xref_id", "display_label"),
-                             ["database_name", "xref_id"])
-    counts = labelled.groupBy(F.col("display_label").alias("label")).agg(F.sum("n").alias("est_links"))
-    total = labelled.agg(F.sum("n")).first()[0] or 0
-    top_rows = (counts.where(F.col("est_links") >= F.lit(min_share * total))
-                .orderBy(F.desc("est_links"), F.asc("label")).limit(top))
+    labels = (lake.object_xref.select("database_name", "xref_id")
+              .join(lake.xref.select("database_name", "xref_id", "display_label"), ["database_name", "xref_id"]))
+    most = int(1 / min_share) + 1
+    sketch = labels.agg(F.count(F.lit(1)).alias("links"),
+                        F.expr(f"approx_top_k(display_label, {most}, {TRACKED_LABELS})").alias("found"))
     rank = F.row_number().over(Window.orderBy(F.desc("est_links"), F.asc("label")))
-    return top_rows.select("label", "est_links", rank.cast("int").alias("rank"))
+    return (sketch.select("links", F.explode("found").alias("f"))
+            .select(F.col("f.item").alias("label"), F.col("f.count").alias("est_links"), "links")
+            .where(F.col("est_links") >= min_share * F.col("links"))
+            .select("label", "est_links", rank.cast("int").alias("rank")).where(F.col("rank") <= top))
 
 
 def similar_go_profiles(spark: SparkSession, lake_root: str, threshold: float = 0.8, min_terms: int = 3) -> DataFrame:

@@ -39,6 +39,6 @@ WITH c AS ({EXACT_LINK_COUNTS_BY_LABEL_SQL}),
 t AS (SELECT sum(links) AS n FROM c),
 r AS (SELECT label, links AS est_links,
              row_number() OVER (ORDER BY links DESC, label ASC)::INTEGER AS rank
-      FROM c, t WHERE links >= 0.01 * n)
+      FROM c, t WHERE links >= 0.015 * n)
 SELECT * FROM r WHERE rank <= 20
 """

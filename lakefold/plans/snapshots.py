@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakefold.session import scratch_path
+from lakefold.sinks.keyed import read_keyed, upsert
 from lakefold.sources.lake import Lake
 
 GENE_KEY = ["database_name", "gene_id"]
@@ -33,19 +34,18 @@ def current_genes(genes: DataFrame) -> DataFrame:
     return latest_rows(genes, GENE_KEY, GENE_RECENCY)
 
 
-def merge_current_genes(current: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """Upsert: the current table after applying `changes`; applying the same changes again changes nothing."""
-    rows = changes if current is None else current.unionByName(changes)
-    return current_genes(rows)
+def merge_current_genes(path: str, changes: DataFrame) -> None:
+    """Apply gene rows to the current gene table at `path`; applying the same rows again changes nothing."""
+    upsert(path, changes, GENE_KEY, current_genes)
 
 
 def gene_current_snapshot(spark: SparkSession, lake_root: str, out_root: str | None = None) -> DataFrame:
-    """Write the current gene table to `<out_root>/gene_current` and return it as read back."""
-    out_root = out_root or scratch_path(spark, "snapshot")
-    lake = Lake(spark, lake_root)
-    path = f"{out_root}/gene_current"
-    current_genes(lake.gene).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Merge the lake's gene rows into the current gene table at `<out_root>/gene_current` and return the table. Genes that
+    it already holds from earlier runs stay, unless a newer row replaces them."""
+    path = f"{out_root or scratch_path(spark, 'snapshot')}/gene_current"
+    genes = Lake(spark, lake_root).gene
+    merge_current_genes(path, genes)
+    return read_keyed(spark, path, genes.schema)
 
 
 def superseded_gene_rows(spark: SparkSession, lake_root: str) -> DataFrame:

@@ -1,9 +1,7 @@
-"""Copy relational annotation databases into the lake with parallel, partitioned JDBC reads.
+"""Read relational annotation databases with parallel, partitioned JDBC reads, and copy them into the lake.
 
-Each table of each database is read in `num_partitions` ranges of its integer id, so one large table is pulled by
-many tasks at once, tagged with its database name, and written to `<lake>/<table>.parquet/` partitioned by
-database_name. Rewriting a database replaces only its own partitions. Shared vocabularies (external_db,
-attrib_type) are copied once, from the first database, without a database_name.
+Each table of each database is read in `num_partitions` ranges of its integer id, so one large table is pulled by many
+tasks at once. What is written, and how tables of another layout become those of the lake, is up to `sources.layout`.
 """
 
 from __future__ import annotations
@@ -11,9 +9,9 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lakefold.sources.lake import CORE_TABLES, SHARED_TABLES
+from lakefold.sources.lake import CORE_TABLES
+from lakefold.sources.layout import TableLayout, ingest_sources
 
 # The integer column each table is split on for parallel reads; tables without one are read in one task.
 ID_COLUMNS = {
@@ -44,26 +42,14 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: Mappi
 
 def ingest_databases(spark: SparkSession, url_template: str, databases: Sequence[str], lake_root: str,
                      properties: Mapping[str, str], tables: Sequence[str] = CORE_TABLES, num_partitions: int = 8,
-                     databases_per_job: int = 50) -> None:
-    """Copy `tables` of every database into the lake at `lake_root`.
+                     layout: Mapping[str, TableLayout] | None = None, databases_per_job: int = 50) -> None:
+    """Copy `tables` of every database into the lake at `lake_root`, with the columns that `layout` maps.
 
     `url_template` holds `{database}`, e.g. `jdbc:mysql://host:3306/{database}`; credentials travel only in
-    `properties`. Databases are written in jobs of `databases_per_job`.
+    `properties`.
     """
-    names = list(databases)
-    for table in tables:
-        target = f"{lake_root.rstrip('/')}/{table}.parquet"
-        if table in SHARED_TABLES:
-            read_jdbc_table(spark, url_template.format(database=names[0]), table, properties, None, 1) \
-                .write.mode("overwrite").parquet(target)
-            continue
-        for i in range(0, len(names), databases_per_job):
-            batch = names[i:i + databases_per_job]
-            parts = [read_jdbc_table(spark, url_template.format(database=db), table, properties,
-                                     ID_COLUMNS.get(table), num_partitions).withColumn("database_name", F.lit(db))
-                     for db in batch]
-            rows = parts[0]
-            for p in parts[1:]:
-                rows = rows.unionByName(p)
-            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("database_name").parquet(target))
+    def reader(database: str):
+        url = url_template.format(database=database)
+        return lambda table: read_jdbc_table(spark, url, table, properties, ID_COLUMNS.get(table), num_partitions)
+
+    ingest_sources({name: reader(name) for name in databases}, lake_root, layout, tables, databases_per_job)

@@ -1,8 +1,7 @@
-"""Change-log tables written by streaming queries.
+"""Tables written by streaming queries: the current row of each key, or a log of all rows that came.
 
-Each micro-batch writes the rows it changed into its own folder `_batch=<id>`, overwriting that folder, so a batch
-replayed after a restart replaces its own output instead of adding to it. Readers take, per key, the row of the
-latest batch. A log is compacted by writing its current rows as a new table.
+A log keeps each micro-batch in its own folder `_batch=<id>` and overwrites that folder, so a batch replayed after a restart
+replaces its own output instead of adding to it.
 """
 
 from __future__ import annotations
@@ -13,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from lakefold.plans.snapshots import latest_rows
+from lakefold.sinks.keyed import upsert
 from lakefold.sources.lake import read_table, table_path
 
 BATCH_COLUMN = "_batch"
@@ -26,21 +27,21 @@ def log_writer(path: str, prepare: Callable[[DataFrame], DataFrame] | None = Non
     return write
 
 
+def table_writer(path: str, keys: Sequence[str], prepare: Callable[[DataFrame], DataFrame] | None = None):
+    """A `foreachBatch` function that keeps a table with one row per key, that of the latest batch, at `path`. A replayed
+    batch changes nothing, and old rows take no space."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = (prepare(batch) if prepare else batch).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+        upsert(path, rows, keys, lambda both: latest_rows(both, list(keys), [BATCH_COLUMN]))
+    return write
+
+
 def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Every row of a change log with its batch id."""
     full = StructType(schema.fields + [StructField(BATCH_COLUMN, LongType(), True)])
     return spark.read.schema(full).parquet(path)
 
 
-def latest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The row of the latest batch for each key, without the batch column."""
-    cols = [c for c in log.columns if c != BATCH_COLUMN]
-    rest = [c for c in cols if c not in keys]
-    best = F.max(F.struct(F.col(BATCH_COLUMN), *[F.col(c) for c in rest])).alias("_latest")
-    return log.groupBy(*keys).agg(best).select(
-        *[F.col(c) if c in keys else F.col(f"_latest.{c}").alias(c) for c in cols])
-
-
 def stream_table(spark: SparkSession, lake_root: str, name: str, source: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a lake table as a stream of its files, with the schema of the table as it stands.
@@ -68,13 +69,3 @@ def run_to_end(query_writer, checkpoint: str) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-def compact_log(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], target: str) -> DataFrame:
-    """Write the current rows of a change log (latest batch per key) as one table at `target` and return it.
-
-    Readers can then start from the compacted table instead of every batch folder; the log itself is left as it
-    is, since a running query may still append to it.
-    """
-    latest_per_key(read_log(spark, path, schema), keys).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)

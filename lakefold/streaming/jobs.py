@@ -1,12 +1,12 @@
 """Streaming versions of lookups, upserts and counts.
 
 Each job reads one lake table as a stream (the other tables are static), keeps its running aggregate in Spark's
-checkpointed state store, and writes the keys changed by each micro-batch to a change log (see `changelog`). A
-restart from the checkpoint resumes after the last committed batch, and a replayed batch overwrites its own log
-folder, so no input row is counted twice. The result after the stream ends does not depend on how the input was
+checkpointed state store, and merges the keys changed by each micro-batch into a table with one row per key. A restart
+from the checkpoint resumes after the last committed batch, and a replayed batch replaces its own rows, so no input row is
+counted twice. The result after the stream ends does not depend on how the input was
 cut into batches or in what order the files arrived.
 
-Aggregates that need distinct counts keep state per (group, member) and count members when the log is read,
+Aggregates that need distinct counts keep state per (group, member) and count members when the table is read,
 since streaming aggregation offers no distinct counts.
 """
 
@@ -19,16 +19,17 @@ from lakefold.operators.scope import production_names
 from lakefold.operators.xrefs import TERM_DB, xrefs_in_dbs
 from lakefold.plans.exports import DATA_TYPES, export_counts, species_rows
 from lakefold.plans.features import GENE_ATTRIBUTE_SETS
-from lakefold.plans.snapshots import current_genes
+from lakefold.plans.snapshots import merge_current_genes
 from lakefold.session import scratch_path
 from lakefold.sinks.datasets import replace_partitions
+from lakefold.sinks.keyed import read_keyed
 from lakefold.sources.lake import Lake
-from lakefold.streaming.changelog import latest_per_key, log_writer, read_log, run_to_end, stream_table
+from lakefold.streaming.changelog import log_writer, read_log, run_to_end, stream_table, table_writer
 
 
 def _paths(spark: SparkSession, out_root: str | None, name: str) -> tuple[str, str, str]:
     root = (out_root or scratch_path(spark, name)).rstrip("/")
-    return root, f"{root}/log", f"{root}/checkpoint"
+    return root, f"{root}/table", f"{root}/checkpoint"
 
 
 def _sort_sets(columns):
@@ -39,7 +40,7 @@ def transcript_go_sets_stream(spark: SparkSession, lake_root: str, out_root: str
                               source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-transcript GO sets and link counts, maintained while `object_xref` arrives as a stream."""
     lake = Lake(spark, lake_root)
-    _, log, checkpoint = _paths(spark, out_root, "stream-go")
+    _, table, checkpoint = _paths(spark, out_root, "stream-go")
     links = (stream_table(spark, lake_root, "object_xref", source, max_files_per_trigger)
              .where(F.col("feature_type") == "Transcript")
              .select("database_name", F.col("feature_id").alias("transcript_id"), "xref_id"))
@@ -48,16 +49,16 @@ def transcript_go_sets_stream(spark: SparkSession, lake_root: str, out_root: str
     sets = (links.join(terms, ["database_name", "xref_id"])
             .groupBy("database_name", "transcript_id")
             .agg(F.collect_set("display_label").alias("go_terms"), F.count(F.lit(1)).alias("n_links")))
-    run_to_end(sets.writeStream.outputMode("update").foreachBatch(log_writer(log, _sort_sets(["go_terms"]))),
-               checkpoint)
-    return latest_per_key(read_log(spark, log, sets.schema), ["database_name", "transcript_id"])
+    run_to_end(sets.writeStream.outputMode("update").foreachBatch(
+        table_writer(table, ["database_name", "transcript_id"], _sort_sets(["go_terms"]))), checkpoint)
+    return read_keyed(spark, table, sets.schema)
 
 
 def gene_attribute_sets_stream(spark: SparkSession, lake_root: str, out_root: str | None = None,
                                source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """The four exported gene attribute sets, maintained while `gene_attrib` arrives as a stream."""
     lake = Lake(spark, lake_root)
-    _, log, checkpoint = _paths(spark, out_root, "stream-attrib")
+    _, table, checkpoint = _paths(spark, out_root, "stream-attrib")
     types = lake.attrib_type.where(F.col("code").isin(list(GENE_ATTRIBUTE_SETS))).select("attrib_type_id", "code")
     rows = (stream_table(spark, lake_root, "gene_attrib", source, max_files_per_trigger)
             .join(types, "attrib_type_id"))
@@ -65,33 +66,34 @@ def gene_attribute_sets_stream(spark: SparkSession, lake_root: str, out_root: st
     sets = rows.groupBy("database_name", "gene_id").agg(
         *[F.collect_set(F.when(F.col("code") == code, F.col("value"))).alias(out)
           for code, out in GENE_ATTRIBUTE_SETS.items()])
-    run_to_end(sets.writeStream.outputMode("update").foreachBatch(log_writer(log, _sort_sets(outs))), checkpoint)
-    return latest_per_key(read_log(spark, log, sets.schema), ["database_name", "gene_id"])
+    run_to_end(sets.writeStream.outputMode("update").foreachBatch(
+        table_writer(table, ["database_name", "gene_id"], _sort_sets(outs))), checkpoint)
+    return read_keyed(spark, table, sets.schema)
 
 
 def gene_upsert_stream(spark: SparkSession, lake_root: str, out_root: str | None = None,
                        source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply gene rows arriving as a change stream to the current gene table (newest modified row wins).
 
-    Each batch contributes its own newest rows; the merge rule is associative and idempotent, so reading the log
-    through the same rule gives the current table whatever the batches and their order.
+    Each batch is merged into the stored table. The merge rule is associative and idempotent, so the table is the same
+    whatever the batches and their order, and replaying one changes nothing.
     """
-    _, log, checkpoint = _paths(spark, out_root, "stream-upsert")
+    _, table, checkpoint = _paths(spark, out_root, "stream-upsert")
     genes = stream_table(spark, lake_root, "gene", source, max_files_per_trigger)
-    run_to_end(genes.writeStream.foreachBatch(log_writer(log, current_genes)), checkpoint)
-    return current_genes(read_log(spark, log, genes.schema).drop("_batch"))
+    run_to_end(genes.writeStream.foreachBatch(lambda batch, _: merge_current_genes(table, batch)), checkpoint)
+    return read_keyed(spark, table, genes.schema)
 
 
 def daily_gene_changes_stream(spark: SparkSession, lake_root: str, out_root: str | None = None,
                               source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Gene modifications per day, database and biotype; late rows update their day, never dropped."""
-    _, log, checkpoint = _paths(spark, out_root, "stream-daily")
+    _, table, checkpoint = _paths(spark, out_root, "stream-daily")
     keys = ["day", "database_name", "biotype", "gene_id"]
     per_gene = (stream_table(spark, lake_root, "gene", source, max_files_per_trigger)
                 .select(F.to_date("modified_date").alias("day"), "database_name", "biotype", "gene_id")
                 .groupBy(*keys).agg(F.count(F.lit(1)).alias("changes")))
-    run_to_end(per_gene.writeStream.outputMode("update").foreachBatch(log_writer(log)), checkpoint)
-    current = latest_per_key(read_log(spark, log, per_gene.schema), keys)
+    run_to_end(per_gene.writeStream.outputMode("update").foreachBatch(table_writer(table, keys)), checkpoint)
+    current = read_keyed(spark, table, per_gene.schema)
     return (current.groupBy("day", "database_name", "biotype")
             .agg(F.sum("changes").alias("changes"), F.count(F.lit(1)).alias("genes")))
 
@@ -100,7 +102,7 @@ def link_counts_stream(spark: SparkSession, lake_root: str, out_root: str | None
                        source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running link counts per database, feature type and external database of the linked xref."""
     lake = Lake(spark, lake_root)
-    _, log, checkpoint = _paths(spark, out_root, "stream-links")
+    _, table, checkpoint = _paths(spark, out_root, "stream-links")
     dbs = lake.external_db.select("external_db_id", "db_name")
     xrefs = (lake.xref.select("database_name", "xref_id", "external_db_id")
              .join(dbs, "external_db_id", "left").drop("external_db_id"))
@@ -109,8 +111,8 @@ def link_counts_stream(spark: SparkSession, lake_root: str, out_root: str | None
                 .select("database_name", "feature_type", "xref_id")
                 .join(xrefs, ["database_name", "xref_id"], "left")
                 .groupBy(*keys).agg(F.count(F.lit(1)).alias("links")))
-    run_to_end(per_xref.writeStream.outputMode("update").foreachBatch(log_writer(log)), checkpoint)
-    current = latest_per_key(read_log(spark, log, per_xref.schema), keys)
+    run_to_end(per_xref.writeStream.outputMode("update").foreachBatch(table_writer(table, keys)), checkpoint)
+    current = read_keyed(spark, table, per_xref.schema)
     return (current.groupBy("database_name", "feature_type", "db_name")
             .agg(F.sum("links").alias("links"), F.count(F.lit(1)).alias("xrefs")))
 

@@ -1,6 +1,10 @@
+import glob
+
 import pytest
+from pyspark.sql import functions as F
 
 from lakefold.plans import reports, reports_sql, snapshots
+from lakefold.sinks.keyed import read_keyed
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows
 
@@ -31,16 +35,28 @@ def test_current_snapshot_matches_sql(spark, scratch, lake):
     assert_same_rows(snapshots.gene_current_snapshot(spark, root, scratch), root, reports_sql.GENE_CURRENT_SNAPSHOT_SQL)
 
 
-def test_merge_is_order_and_split_independent(spark):
+def test_merge_is_order_and_split_independent_and_keeps_stored_genes(spark, scratch):
     genes = spark.read.parquet(f"{data_dir('odd')}/gene.parquet")
-    whole = snapshots.current_genes(genes)
+    whole = sorted(map(str, snapshots.current_genes(genes).collect()))
+    path = f"{scratch}/gene_current"
+    stored = lambda: sorted(map(str, read_keyed(spark, path, genes.schema).collect()))
+    files = lambda: set(glob.glob(f"{path}/**/*.parquet", recursive=True))
     a, b, c = genes.randomSplit([0.3, 0.3, 0.4], seed=7)
-    step = snapshots.merge_current_genes(None, c)
-    step = snapshots.merge_current_genes(step, a)
-    step = snapshots.merge_current_genes(step, b)
-    again = snapshots.merge_current_genes(step, genes)
-    assert whole.exceptAll(step).count() == 0 and step.exceptAll(whole).count() == 0
-    assert again.exceptAll(whole).count() == 0 and whole.count() == again.count()
+    for part in (c, a, b):
+        snapshots.merge_current_genes(path, part)
+    assert stored() == whole
+    before = files()
+    for _ in range(3):
+        snapshots.merge_current_genes(path, genes)
+    assert stored() == whole and len(files()) <= len(before)
+    # A single changed gene rewrites one bucket and leaves the files of all others alone.
+    before = files()
+    newer = genes.limit(1).withColumn("modified_date", F.lit("2030-01-01").cast("timestamp"))
+    snapshots.merge_current_genes(path, newer)
+    buckets = {f.rsplit("/", 2)[1] for f in files() ^ before}
+    assert len(buckets) == 1 and len(stored()) == len(whole) and str(newer.head()) in stored()
+    snapshots.merge_current_genes(path, genes.limit(0))
+    assert len(stored()) == len(whole)
 
 
 @pytest.mark.parametrize("lake", ["sf0.01", "odd"])

@@ -1,7 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lakefold.sinks.keyed import read_keyed
 from lakefold.streaming import jobs, jobs_sql
+from lakefold.streaming.changelog import table_writer
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows
 
@@ -51,15 +53,12 @@ def test_restart_with_more_files_counts_each_row_once(spark, scratch, name, job,
     assert_same_rows(job(spark, root, out, source, 1), root, sql)
 
 
-def test_compacted_log_equals_reading_the_log(spark, scratch):
-    from lakefold.streaming.changelog import compact_log, latest_per_key, log_writer, read_log
-    schema_ddl = "k long, v string"
-    write = log_writer(f"{scratch}/log")
-    write(spark.createDataFrame([(1, "a"), (2, "b")], schema_ddl), 0)
-    write(spark.createDataFrame([(1, "c")], schema_ddl), 1)
-    write(spark.createDataFrame([(1, "c")], schema_ddl), 1)
-    schema = spark.createDataFrame([], schema_ddl).schema
-    compacted = compact_log(spark, f"{scratch}/log", schema, ["k"], f"{scratch}/compact")
-    assert sorted(compacted.collect()) == sorted(latest_per_key(read_log(spark, f"{scratch}/log", schema),
-                                                                ["k"]).collect())
-    assert sorted(tuple(r) for r in compacted.collect()) == [(1, "c"), (2, "b")]
+def test_streamed_table_holds_the_latest_batch_of_each_key_once(spark, scratch):
+    path, ddl = f"{scratch}/table", "k long, v string"
+    write = table_writer(path, ["k"])
+    for batch, rows in enumerate([[(1, "a"), (2, "b")], [(1, "c")], [], [(3, "d")]]):
+        for _ in range(2):  # each batch is replayed once
+            write(spark.createDataFrame(rows, ddl), batch)
+    schema = spark.createDataFrame([], ddl).schema
+    assert sorted(tuple(r) for r in read_keyed(spark, path, schema).collect()) == [(1, "c"), (2, "b"), (3, "d")]
+    assert read_keyed(spark, f"{scratch}/none", schema).count() == 0
