@@ -14,12 +14,12 @@ Every link counts, none is estimated, and no step lists all pairs of a group.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakefold.llm.textbytes import Words, mixed, shingles, slices, words
@@ -35,6 +35,8 @@ COMMON = 1 << 18
 COUNTED = 0.3
 #: N-grams of a candidate group that one task takes. A larger group is cut into blocks, and each pair of blocks meets.
 BLOCK = 1_500_000
+#: Bits of the filter for texts that have candidates. In a corpus with very many, more texts are shuffled than needed.
+FILTER_BITS = 1 << 27
 
 
 def _sets(found: Words, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -209,6 +211,28 @@ def _verify(width: int, percent: int):
     return run
 
 
+def possibly_in(keys: DataFrame, key: str) -> Callable[[Column], Column]:
+    """A condition that holds for all values of the column `key` of `keys` and for few others: a table of FILTER_BITS bits,
+    one of which is set for each value."""
+    bit = F.pmod(F.col(key), F.lit(FILTER_BITS))
+    parts = keys.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect()
+    held = np.zeros(FILTER_BITS // 8 + 4096 * 2, np.uint8)
+    for part, bits in parts:
+        held[4096 * part:4096 * part + len(bits)] = np.frombuffer(bits, np.uint8)
+    table = keys.sparkSession.sparkContext.broadcast(held)
+
+    @F.arrow_udf("boolean")
+    def known(part: pa.Array, place: pa.Array) -> pa.Array:
+        part, place = part.to_numpy(), place.to_numpy()
+        return pa.array(table.value[4096 * part + place // 8] >> (place % 8).astype(np.uint8) & 1 > 0)
+
+    def condition(value: Column) -> Column:
+        own = F.pmod(value, F.lit(FILTER_BITS))
+        return known(F.bitmap_bucket_number(own), F.bitmap_bit_position(own))
+    return condition
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5,
                     percent: int = 80, carry: bool = False) -> DataFrame:
     """One row per input row: `doc_id, n_shingles, component_id`, and with `carry` the `row_key` of the input row and the
@@ -254,7 +278,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                .select("row_key", "node", "part", F.least("own", "other").alias("low"),
                        F.greatest("own", "other").alias("high")))
-    texts = (rows.select("row_key", "text").join(meeting, "row_key")
+    # Few texts have candidates, and only they are shuffled to meet the list.
+    texts = (rows.select("row_key", "text").where(possibly_in(chosen, "row_key")(F.col("row_key"))).join(meeting, "row_key")
              .repartition("part", "low", "high").sortWithinPartitions("part", "low", "high"))
     links = stage(texts.mapInPandas(_verify(width, percent), "src long, dst long"), "near-links")
     joined = connected_components(links)
@@ -296,7 +321,8 @@ def one_of_each_family(docs: DataFrame) -> DataFrame:
     kept = docs.join(copies, key == copies["_key"], "left_anti")
     repeated = copies.where("_stays")
     if repeated.head(1):
-        kept = kept.unionByName(docs.join(repeated, key == repeated["_key"]).dropDuplicates(["_key"]).select(*docs.columns))
+        rows = docs.select(F.struct("*").alias("row"), key.alias("_key")).join(repeated, "_key")
+        kept = kept.unionByName(rows.dropDuplicates(["_key"]).select("row.*"))
     return kept
 
 
