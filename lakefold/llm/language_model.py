@@ -2,7 +2,8 @@
 
 The model predicts each byte of a text from the bytes before it. Every context that occurs is a restaurant whose
 customers are the bytes seen after it; its parent is the context without the first byte, and each of its tables sends
-one customer there. Gibbs sampling seats the customers, and the predictive probabilities of the samples are averaged.
+one customer there. Gibbs sampling draws the tables of each byte given all others, and the predictive probabilities of the
+samples are averaged.
 
 Contexts that end in the same bytes form a subtree, which one task can seat on its own. Subtrees meet only in the
 shortest contexts, whose number doesn't depend on the corpus: these get the sums of the tables of all subtrees.
@@ -13,6 +14,7 @@ For comparison every text also gets its probability under single-word frequencie
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakefold.llm.quality import held_out
-from lakefold.llm.textbytes import BLANK, LOWER, byte_column, slices, words
+from lakefold.llm.textbytes import BASE, BLANK, LOWER, byte_column, mixed, slices, words
 from lakefold.sinks.staging import stage
 from lakefold.sources.lake import read_table
 
@@ -33,6 +35,8 @@ SHARED = 2
 SWEEPS, BURN_IN = 10, 4
 #: Discount and strength by length of the context.
 DISCOUNT, STRENGTH = (0.4, 0.5, 0.6, 0.7, 0.75, 0.8, 0.8), (1.0,) * 7
+#: Customers up to which the ways to seat them are tabulated, and tables up to which each number is weighed by itself.
+ROW, FEW_TABLES = 1024, 64
 #: Every task gets the counts of words that make up at least one part in FREQUENT of the corpus, and the predictions of
 #: at most FREQUENT bytes with their contexts, the most frequent ones. Those of all others are joined.
 FREQUENT = 4_000_000
@@ -115,23 +119,69 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield written(kind, *_tally(held[kind]))
 
 
-def seat(customers: np.ndarray, others: np.ndarray, base: np.ndarray, discount: float,
-         rng: np.random.Generator) -> np.ndarray:
-    """Tables of each dish when its customers sit down one after the other: a new table weighs `base` times `others` (the
-    strength and the discount for each table of other dishes) and the discount for each table of its own, the others
-    their customers less the discount. From the 64th customer on, an eighth of those seated sit down at a time."""
-    tables = np.minimum(customers, 1).astype(float)
-    more = np.flatnonzero(customers > 1)
-    more = more[np.argsort(-customers[more])]
-    less, others, base, own, seated = -customers[more], others[more], base[more], np.ones(len(more)), 1
-    while n := int(np.searchsorted(less, -seated)):  # dishes with more customers than are seated
-        weight = (others[:n] + discount * own[:n]) * base[:n]
-        new = weight / (np.maximum(seated - discount * own[:n], 1e-9) + weight)
-        some = seated // 8 if seated >= 64 else 1
-        own[:n] += (rng.random(n) < new if some == 1 else
-                    rng.binomial(np.minimum(some, -less[:n] - seated).astype(np.int64), new))
-        seated += some
-    tables[more] = own
+@lru_cache(maxsize=None)
+def table_growth(discount: float) -> np.ndarray:
+    """[n, t]: how much more ways there are to seat n customers at t + 1 tables than at t, each weighed by its table sizes."""
+    out, tables = np.zeros((ROW + 1, 2 * FEW_TABLES + 2)), np.arange(ROW + 2)
+    ways = np.where(tables == 1, 0, -np.inf)  # logarithms of generalised Stirling numbers
+    with np.errstate(divide="ignore", invalid="ignore"):
+        for n in range(1, ROW):
+            ways = np.logaddexp(np.append(-np.inf, ways[:-1]), ways + np.log(np.maximum(n - discount * tables, 0)))
+            out[n + 1, 1:n + 1] = np.exp(ways[2:n + 2] - ways[1:n + 1])[:out.shape[1] - 1]
+    return out
+
+
+def _uniform(draw: np.ndarray) -> np.ndarray:
+    return (draw >> np.uint64(11)) * 2.0 ** -53
+
+
+def _many_tables(customers: np.ndarray, others: np.ndarray, base: np.ndarray, discount: float,
+                 draw: np.ndarray) -> np.ndarray:
+    """`seat` for dishes with many tables, whose number is nearly normal around its most likely value. The number of ways
+    comes from a saddle point, given by the logarithm of its distance from one."""
+    def at(y):
+        share = -np.expm1(discount * y)
+        tables = customers * share / (discount * -np.expm1(y) * np.exp((discount - 1) * y))
+        return tables, (others + discount * tables) * base * share / (discount * (tables + 1 - share))
+
+    low, high = np.full(len(customers), -60.0), np.full(len(customers), -1e-9)
+    for _ in range(50):
+        middle = (low + high) / 2
+        more = at(middle)[1] > 1
+        low, high = np.where(more, middle, low), np.where(more, high, middle)
+    (fewer, rising), (more, falling) = at(low * 1.001), at(low * 0.999)
+    spread = np.sqrt(np.maximum((more - fewer) / np.maximum(np.log(rising / falling), 1e-12), 0))
+    u, v = (_uniform(mixed(draw ^ np.uint64(k))) for k in (1, 2))
+    normal = np.sqrt(-2 * np.log1p(-u)) * np.cos(2 * np.pi * v)
+    return np.clip(np.rint(at(low)[0] + 0.5 + normal * spread), 1, customers)
+
+
+def seat(customers: np.ndarray, others: np.ndarray, base: np.ndarray, discount: float, draw: np.ndarray) -> np.ndarray:
+    """Draw the number of tables of each dish from its distribution, given its customers and all other tables.
+
+    t + 1 tables are likelier than t by the growth in ways to seat the customers, times `base`, times `others` (the
+    strength and the discount for each table of other dishes) and the discount for each of the t. `draw` holds 64 random
+    bits for each dish, so the result doesn't depend on which dishes are seated together.
+    """
+    tables, growth = np.minimum(customers, 1).astype(float), table_growth(discount)
+    at = np.flatnonzero(customers > 1)
+    n, others, base, draw = customers[at], others[at], base[at], draw[at]
+    row = np.minimum(n, ROW).astype(np.int64)  # more customers hardly change how likely a few tables are
+    many = (n > FEW_TABLES) & (growth[row, FEW_TABLES] * (others + discount * FEW_TABLES) * base > 1)
+    if many.any():
+        tables[at[many]] = _many_tables(n[many], others[many], base[many], discount, draw[many])
+        at, row, others, base, draw = (x[~many] for x in (at, row, others, base, draw))
+    weight, total, t = np.ones(len(at)), np.ones(len(at)), 1
+    while len(at):
+        ratio = growth[row, t] * (others + discount * t) * base
+        weight = weight * ratio
+        total = total + weight
+        draw = draw * BASE + np.uint64(1)
+        t += 1
+        # Each number in turn is taken with its share of all weights so far.
+        tables[at[_uniform(draw) * total < weight]] = t
+        on = np.flatnonzero((weight > 1e-4 * total) | (ratio > 1)) if t < 2 * FEW_TABLES else []
+        at, row, others, base, weight, total, draw = (x[on] for x in (at, row, others, base, weight, total, draw))
     return tables
 
 
@@ -143,15 +193,15 @@ def sample(key: np.ndarray, customers: np.ndarray, lengths: range, above: tuple[
     came there. `above` has the same for contexts one byte shorter than the shortest, with their predictions. Returns
     the averaged prediction for each key, and the keys above with the tables of the last sample that belong to them.
     """
-    parent, place, rooms = [], [], []
-    for _ in lengths:
+    parent, place, rooms, name = [], [], [], []
+    for k in lengths:
+        name.append(mixed(key.view(np.uint64) ^ mixed(np.uint64([k]))))
         context = key >> 8
         place.append(np.cumsum(np.append(False, context[1:] != context[:-1])[:len(key)]))
         rooms.append(int(place[-1][-1]) + 1 if len(key) else 0)
         key, up = np.unique((key >> 16 << 8) | (key & 255), return_inverse=True)
         parent.append(up)
     outer = above[1][np.searchsorted(above[0], key)]
-    rng = np.random.default_rng(11)
     levels = range(len(lengths))
     guests, tables, chance = [customers] * len(lengths), [np.ones(len(p)) for p in parent], [outer] * (len(lengths) + 1)
     for i in reversed(levels):
@@ -162,7 +212,8 @@ def sample(key: np.ndarray, customers: np.ndarray, lengths: range, above: tuple[
         for i, k in zip(levels, lengths):
             back = STRENGTH[k] + DISCOUNT[k] * np.bincount(place[i], tables[i], rooms[i])
             others = back[place[i]] - DISCOUNT[k] * tables[i]
-            guests[i], tables[i] = arrived, seat(arrived, others, chance[i + 1][parent[i]], DISCOUNT[k], rng)
+            draw = mixed(name[i] + np.uint64(sweep))
+            guests[i], tables[i] = arrived, seat(arrived, others, chance[i + 1][parent[i]], DISCOUNT[k], draw)
             arrived = np.bincount(parent[i], tables[i], len(chance[i + 1]))
         for i, k in reversed(list(zip(levels, lengths))):
             size = STRENGTH[k] + np.bincount(place[i], guests[i], rooms[i])
