@@ -42,6 +42,8 @@ BASE = 3  # the first rules, which the digest covers
 
 #: Most strings that a part of an expression is written out as.
 WRITTEN_OUT = 64
+#: Matches of a text that are walked through together.
+PART = 256
 
 
 def _strings(node) -> set[str] | None:
@@ -132,8 +134,15 @@ def _spans(text: Column, rule: Rule, order: int) -> Column:
                         F.when(F.char_length(x["value"]) >= rule.least, F.array_append(state["out"], span))
                         .otherwise(state["out"]).alias("out"))
 
-    walked = F.aggregate(found, F.struct(F.lit(0).alias("at"), none.alias("out")), add, lambda s: s["out"])
-    return F.when(F.rlike(text, pattern), walked).otherwise(none)
+    # Appending copies an array, so matches are walked through in short parts, each from its own beginning, and the parts
+    # are then moved to where the ones before them end. The work stays in proportion to the matches.
+    parts = F.transform(F.sequence(F.lit(0), F.floor((F.size(found) - 1) / PART).cast("int")), lambda k: F.aggregate(
+        F.slice(found, k * PART + 1, PART), F.struct(F.lit(0).alias("at"), none.alias("out")), add))
+    begins = F.aggregate(parts, F.array(F.lit(0)), lambda ends, part: F.array_append(ends, F.element_at(ends, -1) + part["at"]))
+    moved = F.transform(F.arrays_zip(parts.alias("part"), F.slice(begins, 1, F.size(parts)).alias("begin")), lambda x: F.transform(
+        x["part"]["out"], lambda s: F.struct((s["start"] + x["begin"]).alias("start"), s["kind"].alias("kind"),
+                                             (s["end"] + x["begin"]).alias("end"))))
+    return F.when(F.rlike(text, pattern), F.flatten(moved)).otherwise(none)
 
 
 def secret_spans(docs: DataFrame, rules: tuple[Rule, ...] = RULES, doc_id: str = "doc_id",

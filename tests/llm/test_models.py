@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakefold.llm import textbytes
-from lakefold.llm.language_model import document_likelihood, language_scores, sample
+from lakefold.llm.language_model import document_likelihood, language_scores, sample, seat
 from lakefold.llm.quality import document_quality, fit_quality, text_statistics, train_quality
 from lakefold.llm.textbytes import by_slices
 from lakefold.llm.toxicity import document_toxicity, toxic_features, train_toxicity
@@ -150,3 +150,33 @@ def test_empty_tables_give_empty_scores(spark, scratch):
     for name in ("documents", "labels"):
         read_table(spark, data_dir("sf0.001"), name).limit(0).write.parquet(f"{scratch}/{name}.parquet")
     assert document_quality(spark, scratch).count() == document_toxicity(spark, scratch).count() == 0
+
+
+def _table_distribution(customers, others, base, discount):
+    """Mean and deviation of the number of tables, from all ways to seat the customers one after the other."""
+    t = np.arange(1, customers + 1)
+    ways = np.where(t == 1, 0, -np.inf)
+    with np.errstate(divide="ignore"):
+        for n in range(1, customers):
+            ways = np.logaddexp(np.append(-np.inf, ways[:-1]), ways + np.log(np.maximum(n - discount * t, 0)))
+    weight = ways + np.append(0, np.cumsum(np.log((others + discount * t[:-1]) * base)))
+    chance = np.exp(weight - weight.max())
+    mean = (chance * t).sum() / chance.sum()
+    return mean, np.sqrt((chance * (t - mean) ** 2).sum() / chance.sum())
+
+
+@pytest.mark.parametrize("customers", [2, 10, 50, 300])
+@pytest.mark.parametrize("others, base, discount", [(17, 0.1, 0.8), (17, 0.3, 0.8), (5, 0.05, 0.8), (1, 0.5, 0.5),
+                                                    (100, 0.9, 0.7), (2000, 0.01, 0.8), (200, 0.3, 0.5)])
+def test_tables_follow_their_exact_distribution(customers, others, base, discount):
+    n = 20000
+    draw = textbytes.mixed(np.arange(1, n + 1, dtype=np.uint64))
+    tables = seat(np.full(n, customers), np.full(n, float(others)), np.full(n, base), discount, draw)
+    mean, deviation = _table_distribution(customers, others, base, discount)
+    assert abs(tables.mean() - mean) < 0.02 * mean and abs(tables.std() - deviation) < 0.05 * deviation + 0.01
+
+
+def test_language_scores_do_not_depend_on_partitions(spark):
+    docs = read_table(spark, data_dir("sf0.001"), "documents")
+    scores = lambda parts: np.array([r.score for r in language_scores(docs.repartition(parts), F.lit(False)).orderBy("doc_id").collect()])
+    assert np.allclose(scores(1), scores(7), rtol=1e-6)

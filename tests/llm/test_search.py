@@ -106,3 +106,18 @@ def test_short_benchmark_items_in_longer_documents(spark):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     got = sorted((r.doc_id, r.item_id, r.containment) for r in contained_items(documents(spark, rows), benchmark).collect())
     assert got == [(1, 1, 1), (1, 3, 1), (3, 2, 1), (4, 2, 1), (4, 4, 1)]
+
+
+def test_spans_of_a_text_with_very_many_matches(spark):
+    # Made-up tokens for the test, more than are walked through at once.
+    text = " ".join(f"é{i} token={'x' * (i % 9)}{i:04}" for i in range(3000))
+    got = secret_spans(spark.createDataFrame([(1, text)], "doc_id int, text string")).head().spans
+    rule = RULES[0]
+    want = [(m.start(), 0, m.end()) for m in re.finditer(rule.pattern, text) if len(m.group(rule.group)) >= rule.least]
+    assert [tuple(s) for s in got if s.kind == 0] == want and len(want) > 1000
+
+
+def test_one_row_stays_of_repeated_rows_whatever_further_columns_are_called(spark):
+    rows = [(1, PROSE, 7, "a"), (1, PROSE, 7, "a"), (2, PROSE + " and", 8, "b"), (3, "other words here", 9, "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _key int, row string")
+    assert sorted(tuple(r) for r in one_of_each_family(docs).collect()) == [rows[0], rows[3]]
