@@ -136,13 +136,22 @@ def _spans(text: Column, rule: Rule, order: int) -> Column:
 
     # Appending copies an array, so matches are walked through in short parts, each from its own beginning, and the parts
     # are then moved to where the ones before them end. The work stays in proportion to the matches.
-    parts = F.transform(F.sequence(F.lit(0), F.floor((F.size(found) - 1) / PART).cast("int")), lambda k: F.aggregate(
-        F.slice(found, k * PART + 1, PART), F.struct(F.lit(0).alias("at"), none.alias("out")), add))
-    begins = F.aggregate(parts, F.array(F.lit(0)), lambda ends, part: F.array_append(ends, F.element_at(ends, -1) + part["at"]))
-    moved = F.transform(F.arrays_zip(parts.alias("part"), F.slice(begins, 1, F.size(parts)).alias("begin")), lambda x: F.transform(
-        x["part"]["out"], lambda s: F.struct((s["start"] + x["begin"]).alias("start"), s["kind"].alias("kind"),
-                                             (s["end"] + x["begin"]).alias("end"))))
-    return F.when(F.rlike(text, pattern), F.flatten(moved)).otherwise(none)
+    def in_parts(matches):
+        return F.transform(F.sequence(F.lit(0), F.floor((F.size(matches) - 1) / PART).cast("int")), lambda k: F.aggregate(
+            F.slice(matches, k * PART + 1, PART), F.struct(F.lit(0).alias("at"), none.alias("out")), add))
+
+    def moved(parts):
+        begins = F.aggregate(parts, F.array(F.lit(0)), lambda ends, p: F.array_append(ends, F.element_at(ends, -1) + p["at"]))
+        return F.flatten(F.zip_with(parts, begins, lambda p, begin: F.transform(
+            F.coalesce(p["out"], none), lambda s: F.struct((s["start"] + begin).alias("start"), s["kind"].alias("kind"),
+                                                           (s["end"] + begin).alias("end")))))
+
+    def once(value, use):
+        """`use(value)`, with the value computed once and not for each element that a function in `use` visits."""
+        return F.transform(F.array(value), use)[0]
+
+    spans = once(found, lambda matches: once(in_parts(matches), moved))
+    return F.when(F.rlike(text, pattern), spans).otherwise(none)
 
 
 def secret_spans(docs: DataFrame, rules: tuple[Rule, ...] = RULES, doc_id: str = "doc_id",
