@@ -21,8 +21,10 @@ from lakefold.sources.lake import read_table
 SPACE = "▁"
 #: An unknown character scores this much less than the worst piece.
 UNKNOWN = 10.0
-#: Words whose counts a task keeps; then it starts anew.
+#: Words whose counts a task keeps; then it starts anew. Longer words than KEPT_LENGTH, such as whole paragraphs in
+#: languages without spaces, seldom come again and are not kept, which bounds the memory.
 KEPT = 500_000
+KEPT_LENGTH = 32
 
 
 def unigram_vocabulary(path: str) -> list[tuple[str, float]]:
@@ -75,6 +77,8 @@ class _Counts(dict):
         self.count = count
 
     def __missing__(self, word: str) -> int:
+        if len(word) > KEPT_LENGTH:
+            return self.count(SPACE + word)
         if len(self) >= KEPT:
             self.clear()
         self[word] = n = self.count(SPACE + word)
@@ -103,6 +107,10 @@ def token_counts(docs: DataFrame, vocabulary: list[tuple[str, float]], doc_id: s
 
 
 def document_tokens(spark: SparkSession, corpus: str) -> DataFrame:
-    """Token count of every document, with the pieces of the folder TOKENIZER_DIR."""
+    """Token count of every document, with the pieces of the folder TOKENIZER_DIR.
+
+    The file's pieces and scores are read as a unigram vocabulary. Made for byte-pair merges, it would itself split some words
+    in another way, so these are the counts of a unigram tokeniser with its pieces, not of the merges.
+    """
     vocabulary = unigram_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return token_counts(read_table(spark, corpus, "documents"), vocabulary)

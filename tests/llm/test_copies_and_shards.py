@@ -1,6 +1,9 @@
 import re
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
+from lakefold.llm import numbering
 from lakefold.llm.balanced_shards import admitted, balanced_shards, document_shards
 from lakefold.llm.exact_dedup import DOCUMENT_COPIES_SQL, document_copies, exact_duplicates, without_copies
 from tests.conftest import data_dir
@@ -73,6 +76,15 @@ def test_copies_stay_together_where_all_rows_have_some(spark):
     assert sum(len(g) == 1 for g in groups.values()) >= 0.95 * len(groups)
 
 
+def test_numbers_have_no_gaps_however_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(numbering, "BLOCK_ROWS", 5)
+    rows = spark.range(2000).select((F.col("id") % 3).alias("key"), F.floor(F.col("id") / 2).alias("row"))
+    numbers = defaultdict(list)
+    for r in numbering.number_within(rows, ["key"], "row", "turn").collect():
+        numbers[r.key].append(r.turn)
+    assert all(sorted(n) == list(range(len(n))) for n in numbers.values()) and sum(map(len, numbers.values())) == 2000
+
+
 def test_shards_of_odd_rows(spark):
     got = balanced_shards(documents(spark), 4).collect()
     _laws_hold(got, 4)

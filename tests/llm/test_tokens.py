@@ -6,7 +6,7 @@ import numpy as np
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from lakefold.llm.packing import cutting_stock, document_sequences, packed_sequences
-from lakefold.llm.token_counts import token_counts, unigram_vocabulary
+from lakefold.llm.token_counts import _Counts, token_counts, unigram_vocabulary
 from tests.conftest import data_dir
 from tests.llm.odd_rows import ODD, documents
 
@@ -32,6 +32,11 @@ def test_equal_scores_follow_the_tokenizer(spark):
     assert Counter(map(tuple, got)) == Counter((i, len(exact.encode(t).ids)) for i, t in rows)
 
 
+def test_only_short_words_are_kept():
+    known = _Counts(len)
+    assert known["word"] == 5 and known["long" * 1000] == 4001 and list(known) == ["word"]
+
+
 def test_cutting_stock_uses_every_piece():
     sizes, demand = np.array([3, 5, 7, 11, 16]), np.array([50, 41, 33, 20, 4])
     plan = cutting_stock(sizes, demand, 16)
