@@ -35,21 +35,33 @@ def similar_pairs(items: DataFrame, group: Sequence[str], id_col: str, set_col:
                   rows: int = ROWS, bands: int = BANDS) -> DataFrame:
     """Pairs of items of one group whose sets have Jaccard similarity >= `threshold`.
 
-    Candidates share a MinHash band key (found by an equi-join, not by comparing every pair); each candidate is
-    then checked exactly, so no listed pair is below the threshold. Output: group, `<id>_a` < `<id>_b` (ids are
-    compared as values, structs field by field), `jaccard`.
+    Equal sets are compared as one, however many items have them. Candidates share a MinHash band key (found by an
+    equi-join, not by comparing every pair); each candidate is then checked exactly, so no listed pair is below the
+    threshold. Pairs of sets are turned into pairs of items last. Output: group, `<id>_a` < `<id>_b` (ids are compared
+    as values, structs field by field), `jaccard`.
     """
     group = list(group)
-    keyed = items.select(*group, F.col(id_col).alias("_id"), F.explode(band_keys(F.col(set_col), rows, bands))
-                         .alias("_band"))
-    keyed = keyed.select(*group, "_id", F.col("_band.band").alias("band"), F.col("_band.key").alias("key"))
-    a = keyed.select(*group, "band", "key", F.col("_id").alias("a"))
-    b = keyed.select(*group, "band", "key", F.col("_id").alias("b"))
-    candidates = a.join(b, [*group, "band", "key"]).where(F.col("a") < F.col("b")).select(*group, "a", "b").distinct()
-    sets = items.select(*group, F.col(id_col).alias("_id"), F.col(set_col).alias("_set"))
-    scored = (candidates
-              .join(sets.withColumnRenamed("_id", "a").withColumnRenamed("_set", "set_a"), [*group, "a"])
-              .join(sets.withColumnRenamed("_id", "b").withColumnRenamed("_set", "set_b"), [*group, "b"])
-              .withColumn("jaccard", jaccard(F.col("set_a"), F.col("set_b"))))
-    return (scored.where(F.col("jaccard") >= threshold)
-            .select(*group, F.col("a").alias(f"{id_col}_a"), F.col("b").alias(f"{id_col}_b"), "jaccard"))
+    own = F.array_sort(set_col)
+    # Two 64-bit hashes name a set.
+    members = items.select(*group, F.col(id_col).alias("_id"), own.alias("_set"),
+                           F.struct(F.xxhash64(own).alias("a"), F.xxhash64(F.lit(1), own).alias("b")).alias("_name"))
+    sets = members.drop("_id").dropDuplicates([*group, "_name"])
+    keyed = sets.select(*group, "_name", F.explode(band_keys(F.col("_set"), rows, bands)).alias("_band"))
+
+    def side(table: DataFrame, end: str, **columns: str) -> DataFrame:
+        return table.select(*group, F.col("_name").alias(f"name_{end}"), *[F.col(c).alias(n) for n, c in columns.items()])
+
+    candidates = (side(keyed, "a", band="_band").join(side(keyed, "b", band="_band"), [*group, "band"])
+                  .where("name_a < name_b").select(*group, "name_a", "name_b").distinct())
+    scored = (candidates.join(side(sets, "a", set_a="_set"), [*group, "name_a"])
+              .join(side(sets, "b", set_b="_set"), [*group, "name_b"])
+              .select(*group, "name_a", "name_b", jaccard(F.col("set_a"), F.col("set_b")).alias("jaccard"))
+              .where(F.col("jaccard") >= threshold))
+    same = side(sets, "a", name_b="_name").withColumn("jaccard", F.lit(1.0))
+    one, other = F.col("_one"), F.col("_other")
+    return (scored.unionByName(same)
+            .join(side(members, "a", _one="_id"), [*group, "name_a"])
+            .join(side(members, "b", _other="_id"), [*group, "name_b"])
+            .where("name_a <> name_b or _one < _other")
+            .select(*group, F.least(one, other).alias(f"{id_col}_a"), F.greatest(one, other).alias(f"{id_col}_b"),
+                    "jaccard"))

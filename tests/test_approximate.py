@@ -1,6 +1,7 @@
 import math
 from collections import defaultdict
 
+from lakefold.operators.sketches import similar_pairs
 from lakefold.plans import approximate, approximate_sql, features_sql
 from lakefold.plans.reports_sql import DSCOPE_CTE, SCOPED_CUR_CTE
 from tests.conftest import data_dir
@@ -87,6 +88,14 @@ def test_similar_profiles_have_no_false_pairs_and_high_recall(spark):
     assert len(got) >= 0.9 * len(target)
 
 
+def test_equal_sets_are_compared_once_and_all_their_pairs_listed(spark):
+    rows = [("x", 3, ["b", "a", "c"]), ("x", 1, ["a", "b", "c"]), ("x", 2, ["c", "b", "a"]), ("y", 4, ["a", "b", "c"]),
+            ("x", 5, ["d", "e", "f"]), ("y", 6, ["a", "b", "c"])]
+    pairs = similar_pairs(spark.createDataFrame(rows, "kind string, id int, terms array<string>"), ["kind"], "id", "terms", 0.8)
+    assert pairs.columns == ["kind", "id_a", "id_b", "jaccard"]
+    assert sorted(map(tuple, pairs.collect())) == [("x", 1, 2, 1), ("x", 1, 3, 1), ("x", 2, 3, 1), ("y", 4, 6, 1)]
+
+
 def test_sample_is_reproducible_and_sized(spark):
     root = data_dir("sf0.1")
     a = approximate.gene_sample_per_species(spark, root, seed=3)
