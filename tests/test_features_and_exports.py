@@ -99,3 +99,15 @@ def test_a_genome_is_exported_from_its_own_database(spark, scratch):
     expected = (genes.join(regions, ["database_name", "seq_region_id"])
                 .join(canonical, ["database_name", "canonical_transcript_id"]).count())
     assert spark.read.parquet(f"{scratch}/out/gene").count() == expected > 0
+
+
+def test_shared_term_sets_are_attached_whole(spark, capsys):
+    from lakefold.plans.exports import shared_transcript_terms, transcript_rows
+    from lakefold.sources.lake import Lake
+    lake = Lake(spark, data_dir("sf0.001"))
+    rows = transcript_rows(lake, tx_terms=shared_transcript_terms(lake))
+    capsys.readouterr()
+    rows.explain()
+    assert "Generate explode" not in capsys.readouterr().out
+    alone = transcript_rows(lake)
+    assert rows.exceptAll(alone).count() == alone.exceptAll(rows).count() == 0
