@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lakefold.operators.scope import production_names
 from lakefold.operators.xrefs import TERM_DB, xrefs_in_dbs
-from lakefold.plans.exports import DATA_TYPES, export_counts, species_rows
+from lakefold.plans.exports import DATA_TYPES, export_counts, shared_transcript_terms, species_rows
 from lakefold.plans.features import GENE_ATTRIBUTE_SETS
 from lakefold.plans.snapshots import merge_current_genes
 from lakefold.session import scratch_path
@@ -136,8 +136,11 @@ def species_export_stream(spark: SparkSession, lake_root: str, out_root: str | N
         if not touched:
             return
         seen = lake.with_tables(meta=read_log(spark, log, schema).where(F.col("_batch") <= batch_id).drop("_batch"))
+        databases = [r[0] for r in production_names(seen.meta).where(F.col("species").isin(touched))
+                     .select("database_name").distinct().collect()]
+        terms = shared_transcript_terms(seen.restricted(databases))
         for data_type in DATA_TYPES:
-            replace_partitions(species_rows(seen, data_type, touched), f"{root}/{data_type}", touched)
+            replace_partitions(species_rows(seen, data_type, touched, terms), f"{root}/{data_type}", touched)
 
     run_to_end(meta.writeStream.foreachBatch(export_batch), checkpoint)
     species = production_names(read_log(spark, log, schema)).select("species").distinct()
