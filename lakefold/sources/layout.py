@@ -35,18 +35,29 @@ class TableLayout:
 def lake_columns(source: Source, name: str, layout: TableLayout = TableLayout()) -> DataFrame:
     """A table of one source with the lake's columns. All its rows stay, also repeated ones and those without a match in
     the looked-up table."""
-    rows = source(layout.table or name)
+    return _tagged_lake_columns({"": source}, name, layout).drop("_database")
+
+
+def _tagged_lake_columns(sources: Mapping[str, Source], name: str, layout: TableLayout) -> DataFrame:
+    """`lake_columns` of several sources in one table, with the source's name as `_database`. The looked-up tables are met
+    in one join for all sources, so that the joins, and what they broadcast, don't grow with the number of databases."""
+    together = lambda part: reduce(DataFrame.unionByName, [
+        part(source).withColumn("_database", F.lit(database)) for database, source in sources.items()])
+    rows = together(lambda source: source(layout.table or name))
     given = {there: here for here, there in layout.renamed.items()}
-    kept = [F.col(f"_row.{c}").alias(given.get(c, c)) for c in rows.columns]
-    rows = rows.select(F.struct(*rows.columns).alias("_row"))
+    columns = [c for c in rows.columns if c != "_database"]
+    kept = [F.col(f"_row.{c}").alias(given.get(c, c)) for c in columns]
+    rows = rows.select("_database", F.struct(*columns).alias("_row"))
     if not layout.lookup:
-        return rows.select(*kept)
+        return rows.select("_database", *kept)
     key = layout.lookup_key
+    found = F.struct(*[F.col(there).alias(here) for here, there in layout.looked_up.items()])
     # One row per key, so that a repeated row in the looked-up table adds none here.
-    facts = source(layout.lookup).groupBy(F.col(key).alias("_key")).agg(
-        F.min(F.struct(*[F.col(there).alias(here) for here, there in layout.looked_up.items()])).alias("_facts"))
-    return (rows.join(facts, F.col(f"_row.{key}") == F.col("_key"), "left")
-            .select(*kept, *[F.col(f"_facts.{c}").alias(c) for c in layout.looked_up]))
+    facts = (together(lambda source: source(layout.lookup).select(F.col(key).alias("_key"), found.alias("_facts")))
+             .groupBy(F.col("_database").alias("_owner"), "_key").agg(F.min("_facts").alias("_facts")))
+    same = (F.col("_database") == F.col("_owner")) & (F.col(f"_row.{key}") == F.col("_key"))
+    return (rows.join(facts, same, "left")
+            .select("_database", *kept, *[F.col(f"_facts.{c}").alias(c) for c in layout.looked_up]))
 
 
 def ingest_sources(sources: Mapping[str, Source], lake_root: str, layout: Mapping[str, TableLayout] | None = None,
@@ -58,11 +69,11 @@ def ingest_sources(sources: Mapping[str, Source], lake_root: str, layout: Mappin
     """
     names, layout = list(sources), layout or {}
     for table in tables if names else ():
-        rows = lambda name: lake_columns(sources[name], table, layout.get(table, TableLayout()))
+        own = layout.get(table, TableLayout())
         if table in SHARED_TABLES:
-            rows(names[0]).write.mode("overwrite").parquet(table_path(lake_root, table))
+            lake_columns(sources[names[0]], table, own).write.mode("overwrite").parquet(table_path(lake_root, table))
             continue
         for i in range(0, len(names), databases_per_job):
-            tagged = [rows(name).withColumn("database_name", F.lit(name)) for name in names[i:i + databases_per_job]]
-            (reduce(DataFrame.unionByName, tagged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            rows = _tagged_lake_columns({name: sources[name] for name in names[i:i + databases_per_job]}, table, own)
+            (rows.withColumn("database_name", F.col("_database")).drop("_database").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("database_name").parquet(table_path(lake_root, table)))
