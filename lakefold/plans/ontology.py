@@ -12,6 +12,9 @@ from lakefold.plans.features import GENE_KEY, gene_term_sets
 from lakefold.sinks.staging import stage
 from lakefold.sources.lake import Lake, read_table
 
+#: Terms of gene sets whose broader terms one task gathers.
+TERMS_PER_TASK = 10_000
+
 
 def term_ancestors(ontology: DataFrame) -> DataFrame:
     """`(term, ancestor)` for every broader term of a term, in any number of steps."""
@@ -29,17 +32,28 @@ def annotated_genes(lake: Lake) -> DataFrame:
 def term_ancestor_gene_counts(spark: SparkSession, lake_root: str) -> DataFrame:
     """Genes of each species under every term: `genes` with the term or a more specific one, `direct_genes` with the term.
 
-    Many genes have the same terms. They are counted once per set of terms, and only the sets meet the ontology.
+    Many genes have the same terms. They are counted once per set of terms, and only the sets meet the ontology. Sets are
+    dealt out so that a task holds the broader terms of a bounded number of terms, however many sets there are.
     """
     lake = Lake(spark, lake_root)
     profiles = stage(annotated_genes(lake).groupBy("species", "go_terms").agg(F.count(F.lit(1)).alias("n"))
                      .withColumn("profile", F.monotonically_increasing_id()), "term-profiles")
-    own = profiles.select("species", "profile", "n", F.explode("go_terms").alias("term"), F.lit(1).alias("direct"))
-    above = lake.small(term_ancestors(read_table(spark, lake_root, "ontology_term")))
-    broader = own.join(above, "term").select("species", "profile", "n", F.col("ancestor").alias("term"),
-                                             F.lit(0).alias("direct"))
-    per_profile = (own.unionByName(broader).groupBy("species", "term", "profile")
-                   .agg(F.first("n").alias("n"), F.max("direct").alias("direct")))
+    above = lake.small(term_ancestors(read_table(spark, lake_root, "ontology_term"))
+                       .groupBy("term").agg(F.collect_list("ancestor").alias("ancestors")))
+    return profile_term_counts(profiles, above)
+
+
+def profile_term_counts(profiles: DataFrame, above: DataFrame, terms_per_task: int = TERMS_PER_TASK) -> DataFrame:
+    """Genes under each term, from sets of terms `(species, profile, n, go_terms)` and `(term, ancestors)`."""
+    terms = profiles.agg(F.sum(F.size("go_terms"))).first()[0] or 0
+    own = (profiles.repartition(terms // terms_per_task + 1, "profile")
+           .select("species", "profile", "n", F.explode("go_terms").alias("term")))
+    every = F.concat(F.array(F.struct("term", F.lit(1).alias("direct"))), F.transform(
+        F.coalesce("ancestors", F.array().cast("array<string>")), lambda a: F.struct(a.alias("term"), F.lit(0).alias("direct"))))
+    # All terms of a set are in one partition already, so the long list of broader terms is never shuffled.
+    per_profile = (own.join(above, "term", "left").select("species", "profile", "n", F.explode(every).alias("_any"))
+                   .groupBy("profile", "species", F.col("_any.term").alias("term"))
+                   .agg(F.first("n").alias("n"), F.max("_any.direct").alias("direct")))
     return per_profile.groupBy("species", "term").agg(
         F.sum("n").alias("genes"), F.sum(F.col("n") * F.col("direct")).alias("direct_genes"))
 
