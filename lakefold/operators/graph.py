@@ -74,8 +74,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     Rounds of min-label propagation over both edge directions, each followed by a shortcut that replaces a
     label by the label of that label, until no label changes.
     """
-    both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-            .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))).distinct())
+    # Both directions of an edge come from one pass, so that the plan of the edges runs once.
+    ends = F.array(F.struct(F.col(src).alias("a"), F.col(dst).alias("b")), F.struct(F.col(dst).alias("a"), F.col(src).alias("b")))
+    both = edges.select(F.inline(ends)).distinct()
     both = stage(both, "graph-edges")
     labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).withColumnRenamed("a", "node")
     labels = stage(labels, "graph-labels")

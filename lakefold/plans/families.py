@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakefold.operators.graph import chase_roots, connected_components
 from lakefold.plans.indexes import gene_symbols, projection_parents
 from lakefold.plans.reports import species_scope
+from lakefold.sinks.staging import stage
 from lakefold.sources.lake import Lake
 
 
@@ -41,13 +42,14 @@ def gene_family_components(spark: SparkSession, lake_root: str) -> DataFrame:
     """
     lake = Lake(spark, lake_root)
     scope = species_scope(lake).select("database_name", "seq_region_id")
-    nodes = (lake.gene.where(F.col("stable_id").isNotNull())
+    # Nodes and symbols are used several times each, so they are made once.
+    nodes = stage(lake.gene.where(F.col("stable_id").isNotNull())
              .join(scope, ["database_name", "seq_region_id"])
              .groupBy("database_name", "gene_id").agg(F.min("stable_id").alias("stable_id"))
-             .withColumn("node", _gene_node(F.col("database_name"), F.col("gene_id"))))
+             .withColumn("node", _gene_node(F.col("database_name"), F.col("gene_id"))), "family-genes")
     node_keys = nodes.select("database_name", "gene_id")
-    symbols = gene_symbols(lake).select("database_name", "gene_id", "species", "symbol_key").join(
-        node_keys, ["database_name", "gene_id"])
+    symbols = stage(gene_symbols(lake).select("database_name", "gene_id", "species", "symbol_key").join(
+        node_keys, ["database_name", "gene_id"]), "family-symbols")
     shared = symbols.groupBy("symbol_key").agg(F.countDistinct("species").alias("_species")).where(
         F.col("_species") >= 2)
     symbol_edges = (symbols.join(shared.select("symbol_key"), "symbol_key")

@@ -119,3 +119,17 @@ def test_families_match_union_find(spark):
     got = {(r.database_name, r.gene_id): (r.family, r.size)
            for r in families.gene_family_components(spark, root_dir).collect()}
     assert got == want
+
+
+def test_edges_are_computed_once_for_both_directions(spark):
+    from lakefold.operators.graph import connected_components
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    edges = spark.createDataFrame([(1, 2), (2, 3), (7, 8)], "src int, dst int").mapInArrow(count, "src int, dst int")
+    assert {tuple(r) for r in connected_components(edges).collect()} == {(1, 1), (2, 1), (3, 1), (7, 7), (8, 7)}
+    assert seen.value == 3
