@@ -27,11 +27,9 @@ from lakefold.plans.specs import load_spec
 from lakefold.session import scratch_path
 from lakefold.sinks.datasets import PARTITION_COLUMN, read_dataset, replace_partitions
 from lakefold.sources.lake import CORE_TABLES, SHARED_TABLES, Lake
-from lakefold.sources.sql import resolve_sql, sql_query
+from lakefold.sources.sql import SPECIES_MARKER, resolve_sql, sql_query
 
 GENOME = ["_database", "_species"]
-#: Quoted text and comments, in which a marker has no meaning, or the marker of the species.
-SPECIES_MARKER = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|/\*.*?\*/|(:production_name\b)""", re.S)
 
 
 def _table_part(name: str, database: str) -> str:

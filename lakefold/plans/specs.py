@@ -7,13 +7,19 @@ lookup can keep to the species' database, which matters in a lake where ids are
 
 The first column of the main query is the merge key, and the first column of each lookup is matched to it by
 position. Every other lookup column becomes a set; a lookup row holding any null is dropped whole.
+
+An export runs each query once for all species, as a lateral subquery of their names, so no table is read again for every
+species. Spark can't do so where the marker stands in a further subquery, such as `IN (SELECT ...)`, or on the right of a
+left join; such a spec gives the same rows, but from one plan for each species. A join in place of the subquery avoids that.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -23,7 +29,7 @@ from lakefold.operators.sets import attach_sets, fold_sets
 from lakefold.session import scratch_path
 from lakefold.sinks.datasets import PARTITION_COLUMN, read_dataset, replace_partitions
 from lakefold.sources.lake import Lake
-from lakefold.sources.sql import register_lake_views, sql_query
+from lakefold.sources.sql import SPECIES_MARKER, register_lake_views, resolve_sql, sql_query
 
 
 def load_spec(source: str | Mapping) -> dict:
@@ -61,19 +67,58 @@ def run_spec(spark: SparkSession, spec: Mapping, species: str) -> DataFrame:
     return wide.drop(PARTITION_COLUMN).withColumn(PARTITION_COLUMN, F.lit(species))
 
 
+def _for_all(wanted: DataFrame, sql: str, params: Mapping | Sequence | None = None) -> DataFrame:
+    """`_species` and the columns of a query for every species in `wanted`; without `_species` if it doesn't name one."""
+    text = resolve_sql(sql)
+    bound = isinstance(params, Mapping) and "production_name" in params
+    if bound or not any(m[1] for m in SPECIES_MARKER.finditer(text)):
+        return sql_query(wanted.sparkSession, text, params)
+    wanted.createOrReplaceTempView("export_species")
+    query = SPECIES_MARKER.sub(lambda m: "_wanted._species" if m[1] else m[0], text)
+    lateral = f"SELECT _wanted._species, _rows.* FROM export_species _wanted JOIN LATERAL (\n{query}\n) _rows"
+    return sql_query(wanted.sparkSession, lateral, params)
+
+
+def run_spec_for_all(spark: SparkSession, spec: Mapping, species: Sequence[str]) -> DataFrame:
+    """The rows of `run_spec` for all the given species, from one plan whose size doesn't depend on their number.
+
+    Raises AnalysisException for queries that Spark can't run for several species at once.
+    """
+    wanted = spark.range(1).select(F.explode(F.lit(list(species))).alias("_species"))
+    wide = _for_all(wanted, spec["main_sql"])
+    if "_species" not in wide.columns:
+        wide = wanted.crossJoin(wide)
+    key = wide.columns[1]
+    for entry in (spec.get("supplementary_data") or {}).values():
+        sql, params = (*entry, None)[:2] if isinstance(entry, (list, tuple)) else (entry, None)
+        lookup = _for_all(wanted, sql, params)
+        scope = [c for c in ("_species",) if c in lookup.columns]
+        own = lookup.columns[len(scope)]
+        wide = attach_sets(wide, fold_sets(lookup, [*scope, own]).withColumnRenamed(own, key), [*scope, key])
+    return wide.withColumn(PARTITION_COLUMN, F.col("_species")).drop("_species")
+
+
 def export_spec(spark: SparkSession, spec: Mapping, species: Iterable[str], dataset_root: str,
                 species_per_job: int = 50) -> str:
-    """Write the spec's dataset `<dataset_root>/<data_type>` for the given species, replacing only their
-    partitions. Species are written in jobs of `species_per_job`, each job one union of per-species plans."""
+    """Write the spec's dataset `<dataset_root>/<data_type>` for the given species, replacing only their partitions.
+
+    All species are written in one job. Only if the spec needs a plan for each species, they are written in jobs of
+    `species_per_job`, each job one union of such plans."""
     path = f"{dataset_root.rstrip('/')}/{spec['data_type']}"
     names = sorted(set(species))
+    if not names:
+        return path
+    try:
+        rows = run_spec_for_all(spark, spec, names)
+    except AnalysisException as error:
+        if not (error.getCondition() or "").startswith(("UNSUPPORTED_SUBQUERY", "UNRESOLVED_COLUMN")):
+            raise
+    else:
+        replace_partitions(rows, path, names)
+        return path
     for i in range(0, len(names), species_per_job):
         batch = names[i:i + species_per_job]
-        parts = [run_spec(spark, spec, s) for s in batch]
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
-        replace_partitions(rows, path, batch)
+        replace_partitions(reduce(DataFrame.unionByName, [run_spec(spark, spec, s) for s in batch]), path, batch)
     return path
 
 
@@ -92,14 +137,16 @@ GENE_NAMES_SPEC = {
             SELECT g.gene_id, es.synonym
             FROM gene g
             JOIN external_synonym es ON es.database_name = g.database_name AND es.xref_id = g.display_xref_id
-            WHERE g.database_name IN (SELECT database_name FROM meta
-                                      WHERE meta_key = 'species.production_name' AND meta_value = :production_name)""",
+            JOIN (SELECT DISTINCT database_name FROM meta
+                  WHERE meta_key = 'species.production_name' AND meta_value = :production_name) d
+              ON d.database_name = g.database_name""",
         "attributes": ["""
             SELECT ga.gene_id, ga.value AS alternative_name
             FROM gene_attrib ga JOIN attrib_type at ON at.attrib_type_id = ga.attrib_type_id
-            WHERE at.code = :code
-              AND ga.database_name IN (SELECT database_name FROM meta
-                                       WHERE meta_key = 'species.production_name' AND meta_value = :production_name)""",
+            JOIN (SELECT DISTINCT database_name FROM meta
+                  WHERE meta_key = 'species.production_name' AND meta_value = :production_name) d
+              ON d.database_name = ga.database_name
+            WHERE at.code = :code""",
                        {"code": "name"}],
     },
 }

@@ -1,5 +1,6 @@
 from lakefold.plans import specs
 from lakefold.sources.lake import Lake
+from lakefold.sources.sql import register_lake_views
 from tests.conftest import data_dir
 
 
@@ -47,6 +48,32 @@ def test_spec_export_writes_one_partition_per_species(spark, scratch):
     assert out.where("alternative_name IS NULL OR synonym IS NULL").count() == 0
 
 
+def test_tables_are_read_once_for_all_species_with_the_rows_of_each(spark):
+    lake = Lake(spark, data_dir("sf0.01"))
+    register_lake_views(lake)
+    names = sorted({r.meta_value for r in lake.meta.where("meta_key = 'species.production_name'").collect()})
+    scans = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("Relation [")
+    together = specs.run_spec_for_all(spark, specs.GENE_NAMES_SPEC, names)
+    assert scans(together) == scans(specs.run_spec_for_all(spark, specs.GENE_NAMES_SPEC, names[:1]))
+    alone = [r for name in names for r in specs.run_spec(spark, specs.GENE_NAMES_SPEC, name).collect()]
+    assert len(names) > 1 and sorted(map(str, alone)) == sorted(map(str, together.collect()))
+
+
+def test_specs_with_and_without_the_species_in_their_queries(spark, scratch):
+    spark.createDataFrame([("a", 1), ("b", 1), ("b", 2)], "owner string, id int").createOrReplaceTempView("s_main")
+    spark.createDataFrame([("a", 1, "x"), ("b", 1, "y")], "owner string, id int, v string").createOrReplaceTempView("s_look")
+    joined = "SELECT id FROM s_main WHERE owner = :production_name"
+    nested = "SELECT id FROM s_main WHERE owner IN (SELECT owner FROM s_look WHERE owner = :production_name)"
+    own, fixed = "SELECT id, v FROM s_look WHERE owner = :production_name", ["SELECT id, v AS w FROM s_look WHERE owner = ?", ["b"]]
+    other = ["SELECT id, v AS z FROM s_look WHERE owner = :production_name", {"production_name": "a"}]
+    expected = {("a", 1, ("x",), ("y",), ("x",)), ("b", 1, ("y",), ("y",), ("x",)), ("b", 2, (), (), ())}
+    for i, sql in enumerate((joined, nested, "SELECT DISTINCT id FROM s_main")):
+        spec = {"data_type": f"t{i}", "main_sql": sql, "supplementary_data": {"own": own, "fixed": fixed, "other": other}}
+        rows = spark.read.parquet(specs.export_spec(spark, spec, ["a", "b"], scratch)).collect()
+        got = [(r.species, r.id, tuple(r.v), tuple(r.w), tuple(r.z)) for r in rows]
+        assert sorted(got) == sorted(expected | ({("a", 2, (), (), ())} if i == 2 else set()))
+
+
 def test_sql_from_a_file_with_positional_values(spark, scratch):
     from lakefold.sources.sql import sql_query
     path = f"{scratch}/q.sql"
