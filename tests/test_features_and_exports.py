@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from lakefold.operators.joins import follow_reference, referenced_rows
 from lakefold.plans import exports, exports_sql, features, features_sql
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows
@@ -111,3 +112,30 @@ def test_shared_term_sets_are_attached_whole(spark, capsys):
     assert "Generate explode" not in capsys.readouterr().out
     alone = transcript_rows(lake)
     assert rows.exceptAll(alone).count() == alone.exceptAll(rows).count() == 0
+
+
+def test_gene_descriptions_are_shuffled_once(spark, capsys):
+    lake = exports.Lake(spark, data_dir("sf0.001"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        exports.gene_rows(lake).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    shuffles = [node for node in capsys.readouterr().out.split("\n\n") if ") Exchange\n" in node]
+    assert len(shuffles) > 3
+    assert sum("gene_name#" in node or "description#" in node for node in shuffles) == 1
+
+
+def test_references_are_followed_like_joins(spark):
+    rows = spark.createDataFrame([("d", 1, "old", 7), ("d", 1, "new", 8), ("d", 1, "new", 8), ("d", 2, "none", None),
+                                  ("d", 3, "lost", 9), ("e", 1, "other", 7)],
+                                 "database_name string, id long, tag string, ref long")
+    target = spark.createDataFrame([("d", 7, "a"), ("d", 8, "b"), ("d", 8, "b"), ("d", 6, "c")],
+                                   "database_name string, ref long, name string")
+    keys = ["database_name", "id"]
+    wide = rows.join(referenced_rows(rows, target, keys, "ref"), keys, "left")
+    for required, how in ((False, "left"), (True, "inner")):
+        joined = rows.join(target, ["database_name", "ref"], how).select(*keys, "tag", "name")
+        assert (sorted(map(repr, follow_reference(wide, "ref", required).collect()))
+                == sorted(map(repr, joined.collect())))
